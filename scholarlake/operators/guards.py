@@ -1,0 +1,16 @@
+"""Size checks before a broadcast."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+class TooLargeToBroadcast(RuntimeError):
+    pass
+
+
+def checked_broadcast(df: DataFrame, max_rows: int, what: str) -> DataFrame:
+    """Broadcast `df` only after counting it; refuse above `max_rows`."""
+    n = df.count()
+    if n > max_rows:
+        raise TooLargeToBroadcast(f"{what}: {n} rows exceed the broadcast bound of {max_rows}")
+    return F.broadcast(df)
