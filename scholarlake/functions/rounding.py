@@ -46,3 +46,19 @@ def ratio_half_even(num, den, digits: int = 1, scale: int = 1) -> Column:
 def mean_half_away(total, count, digits: int = 2) -> Column:
     """A mean of integers rounded half away from zero (NULL when count is 0)."""
     return ratio_half_away(total, count, digits)
+
+
+# The same rules as SQL text (for reference queries in other engines).
+def sql_half_away(num: str, den: str, digits: int = 2, scale: int = 1) -> str:
+    p = 10 ** digits
+    return (f"(CASE WHEN ({den}) > 0 THEN sign({num}) * ((({2 * p * scale}) * abs({num}) + ({den})) "
+            f"// (2 * ({den}))) / {float(p)} END)")
+
+
+def sql_half_even(num: str, den: str, digits: int = 1, scale: int = 1) -> str:
+    p = 10 ** digits
+    a = f"({p * scale} * abs({num}))"
+    q = f"({a} // ({den}))"
+    r2 = f"(2 * ({a} % ({den})))"
+    return (f"(CASE WHEN ({den}) > 0 THEN sign({num}) * ({q} + CASE WHEN {r2} > ({den}) OR "
+            f"({r2} = ({den}) AND {q} % 2 = 1) THEN 1 ELSE 0 END) / {float(p)} END)")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import as_of_literal
 from ..functions.rounding import ratio_half_away, ratio_half_even
+from ..functions.rounding import sql_half_away as _ha, sql_half_even as _he
 
 DEFAULT_AS_OF = "2026-01-02 00:00:00"
 TREND_PRESETS_DAYS = (30, 90, 180, 365, 730, 3650)
@@ -180,3 +181,123 @@ def rank_topics(topics: DataFrame, by: str = "avg_citations", limit: int | None
 def open_access_by_country(geo: DataFrame, limit: int = 15) -> DataFrame:
     return (geo.orderBy(F.col("paper_count").desc(), F.col("country").asc()).limit(limit)
             .withColumn("oa_percentage", ratio_half_even("oa_papers", "paper_count", 1, scale=100)))
+
+
+# Reference SQL (DuckDB dialect) over tables named papers, authors and paper_authors.
+
+_AS_OF_DATE = "DATE '2026-01-02'"
+
+OVERVIEW_METRICS_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS total_papers,
+       CAST((SELECT count(*) FROM authors) AS BIGINT) AS total_authors,
+       CAST(coalesce(sum(cited_by_count), 0) AS BIGINT) AS total_citations,
+       coalesce({_ha("sum(cited_by_count) FILTER (WHERE cited_by_count > 0)", "count(*) FILTER (WHERE cited_by_count > 0)", 2)}, 0.0) AS avg_citations,
+       coalesce({_ha("count(*) FILTER (WHERE is_open_access)", "count(*)", 1, 100)}, 0.0) AS open_access_ratio,
+       CAST(count(*) FILTER (WHERE publication_date >= {_AS_OF_DATE} - INTERVAL 30 DAY) AS BIGINT) AS recent_papers
+FROM papers
+"""
+
+PUBLICATION_TRENDS_SQL = f"""
+WITH g AS (
+  SELECT CAST(date_trunc('month', publication_date) AS DATE) AS month, count(*) AS paper_count,
+         sum(cited_by_count) AS s, count(cited_by_count) AS n, count(*) FILTER (WHERE is_open_access) AS oa
+  FROM papers
+  WHERE publication_date IS NOT NULL AND publication_date >= {_AS_OF_DATE} - INTERVAL 365 DAY
+  GROUP BY 1 ORDER BY 1 DESC LIMIT 24)
+SELECT month, CAST(paper_count AS BIGINT) AS paper_count, {_ha("s", "n", 2)} AS avg_citations,
+       CAST(oa AS BIGINT) AS oa_papers, {_he("oa", "paper_count", 1, 100)} AS oa_percentage
+FROM g ORDER BY month
+"""
+
+TOP_JOURNALS_SQL = f"""
+WITH g AS (
+  SELECT journal_name AS journal, count(*) AS paper_count, sum(cited_by_count) AS s, count(cited_by_count) AS n,
+         count(*) FILTER (WHERE is_open_access) AS oa
+  FROM papers WHERE journal_name IS NOT NULL AND journal_name <> ''
+  GROUP BY journal_name HAVING count(*) >= 3)
+SELECT journal, CAST(paper_count AS BIGINT) AS paper_count, {_ha("s", "n", 2)} AS avg_citations,
+       CAST(oa AS BIGINT) AS oa_papers, {_ha("oa", "paper_count", 1, 100)} AS oa_percentage
+FROM g ORDER BY paper_count DESC, journal ASC LIMIT 15
+"""
+
+
+def top_authors_sql(limit: int = 20) -> str:
+    return f"""
+SELECT author_id, display_name AS author, total_papers AS papers, total_citations AS citations, h_index,
+       coalesce(primary_institution, 'Unknown') AS institution, coalesce(primary_country, 'Unknown') AS country, orcid
+FROM authors WHERE total_papers > 0
+ORDER BY total_citations DESC, total_papers DESC, author_id ASC LIMIT {limit}
+"""
+
+
+TOP_AUTHORS_SQL = top_authors_sql(20)
+
+
+def research_topics_sql(limit: int = 20) -> str:
+    return f"""
+SELECT topic, paper_count, avg_citations, ai_papers, ai_percentage FROM (
+  SELECT primary_topic AS topic, CAST(count(*) AS BIGINT) AS paper_count,
+         {_ha("sum(cited_by_count)", "count(cited_by_count)", 2)} AS avg_citations,
+         CAST(count(*) FILTER (WHERE has_ai_field) AS BIGINT) AS ai_papers,
+         {_ha("count(*) FILTER (WHERE has_ai_field)", "count(*)", 1, 100)} AS ai_percentage
+  FROM papers WHERE primary_topic IS NOT NULL AND primary_topic <> ''
+  GROUP BY primary_topic HAVING count(*) >= 2)
+ORDER BY paper_count DESC, topic ASC LIMIT {limit}
+"""
+
+
+RESEARCH_TOPICS_SQL = research_topics_sql(20)
+
+_GEO_BASE = """
+  SELECT p.first_country AS country, count(*) AS paper_count, count(DISTINCT l.author_id) AS unique_authors,
+         sum(p.cited_by_count) AS s, count(p.cited_by_count) AS n,
+         count(*) FILTER (WHERE p.is_open_access) AS oa
+  FROM papers p LEFT JOIN paper_authors l ON l.paper_id = p.paper_id AND l.author_position = 'first'
+  WHERE p.first_country IS NOT NULL AND p.first_country <> ''
+  GROUP BY p.first_country HAVING count(*) >= 3
+"""
+
+GEOGRAPHIC_DISTRIBUTION_SQL = f"""
+SELECT country, CAST(paper_count AS BIGINT) AS paper_count, CAST(unique_authors AS BIGINT) AS unique_authors,
+       {_ha("s", "n", 2)} AS avg_citations, CAST(oa AS BIGINT) AS oa_papers
+FROM ({_GEO_BASE}) ORDER BY paper_count DESC, country ASC LIMIT 25
+"""
+
+RECENT_PAPERS_SQL = """
+SELECT title, coalesce(journal_name, 'Unknown Journal') AS journal, publication_date AS date,
+       cited_by_count AS citations, is_open_access AS open_access, coalesce(first_country, 'Unknown') AS country, paper_id
+FROM papers WHERE publication_date IS NOT NULL
+ORDER BY publication_date DESC, cited_by_count DESC NULLS FIRST, paper_id ASC LIMIT 10
+"""
+
+AI_FOCUS_SHARE_SQL = f"""
+WITH t AS ({research_topics_sql(8)}),
+s AS (SELECT CAST(coalesce(sum(ai_papers), 0) AS BIGINT) AS ai_papers,
+             CAST(coalesce(sum(paper_count), 0) AS BIGINT) AS topic_papers FROM t)
+SELECT ai_papers, topic_papers, coalesce({_he("ai_papers", "topic_papers", 1, 100)}, 0.0) AS ai_percentage FROM s
+"""
+
+TOP_INSTITUTIONS_SQL = f"""
+SELECT institution, CAST(sum(papers) AS BIGINT) AS papers, CAST(sum(citations) AS BIGINT) AS citations
+FROM ({top_authors_sql(30)}) WHERE institution <> 'Unknown'
+GROUP BY institution ORDER BY citations DESC, institution ASC LIMIT 10
+"""
+
+AI_FOCUSED_TOPICS_SQL = f"""
+SELECT * FROM ({research_topics_sql(25)}) WHERE ai_percentage > 50
+ORDER BY paper_count DESC, topic ASC LIMIT 10
+"""
+
+RANK_TOPICS_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY avg_citations DESC, topic ASC) AS INT) AS rank,
+         topic, paper_count, avg_citations, ai_papers, ai_percentage
+  FROM ({research_topics_sql(25)}))
+WHERE rank <= 10 ORDER BY rank
+"""
+
+OPEN_ACCESS_BY_COUNTRY_SQL = f"""
+SELECT country, paper_count, unique_authors, avg_citations, oa_papers,
+       {_he("oa_papers", "paper_count", 1, 100)} AS oa_percentage
+FROM ({GEOGRAPHIC_DISTRIBUTION_SQL}) ORDER BY paper_count DESC, country ASC LIMIT 15
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.ids import id_param
 from ..functions.rounding import ratio_half_away
+from ..functions.rounding import sql_half_away as _ha
 
 DEFAULT_AUTHOR = "A5900000000"
 
@@ -110,3 +111,79 @@ def affiliation_lookup(paper_authors: DataFrame, countries=("DE", "JP"), institu
 
     return (paper_authors.filter(any_of(F.col("countries"), c) | any_of(F.col("institution_ids"), i))
             .select("paper_id", "author_id", "countries", "institution_ids"))
+
+
+# Reference SQL (DuckDB dialect) with the default parameters.
+
+TOP_CITED_IN_YEAR_SQL = """
+SELECT paper_id, title, journal_name, cited_by_count FROM papers WHERE publication_year = 2025
+ORDER BY cited_by_count DESC NULLS FIRST, paper_id ASC LIMIT 10
+"""
+
+OA_STATUS_BY_YEAR_SQL = """
+SELECT publication_year, oa_status, CAST(count(*) AS BIGINT) AS paper_count FROM papers
+GROUP BY publication_year, oa_status
+"""
+
+JOURNAL_VOLUME_SQL = """
+SELECT journal_name, CAST(count(*) AS BIGINT) AS papers, avg(cited_by_count) AS avg_citations FROM papers
+GROUP BY journal_name ORDER BY papers DESC, journal_name ASC NULLS FIRST LIMIT 20
+"""
+
+HIGH_IMPACT_PAPERS_SQL = """
+SELECT paper_id, title, journal_name, fwci, cited_by_count FROM papers WHERE fwci >= 1.5
+ORDER BY fwci DESC, paper_id ASC LIMIT 50
+"""
+
+PROLIFIC_AUTHORS_SQL = """
+SELECT author_id, display_name, total_papers, total_citations, primary_institution FROM authors
+ORDER BY total_papers DESC NULLS FIRST, author_id ASC LIMIT 20
+"""
+
+MOST_CITED_AUTHORS_SQL = f"""
+SELECT author_id, display_name, total_citations, total_papers,
+       {_ha("total_citations", "total_papers", 2)} AS avg_citations
+FROM authors ORDER BY total_citations DESC NULLS FIRST, author_id ASC LIMIT 20
+"""
+
+PAPERS_BY_AUTHOR_SQL = """
+SELECT p.paper_id, p.title, p.publication_year, p.journal_name, p.cited_by_count, l.author_position, l.is_corresponding
+FROM paper_authors l JOIN papers p ON p.paper_id = l.paper_id WHERE l.author_id = 'A5900000000'
+"""
+
+COAUTHORS_SQL = """
+SELECT a.display_name, CAST(count(*) AS BIGINT) AS collaboration_count
+FROM paper_authors me
+JOIN paper_authors o ON o.paper_id = me.paper_id AND o.author_id <> me.author_id
+JOIN authors a ON a.author_id = o.author_id
+WHERE me.author_id = 'A5900000000'
+GROUP BY a.display_name ORDER BY collaboration_count DESC, a.display_name ASC LIMIT 20
+"""
+
+FIRST_AUTHOR_PAPERS_SQL = """
+SELECT p.paper_id, a.author_id, p.title, a.display_name AS first_author, p.journal_name, p.publication_year, p.cited_by_count
+FROM papers p JOIN paper_authors l ON l.paper_id = p.paper_id AND l.author_position = 'first'
+JOIN authors a ON a.author_id = l.author_id
+ORDER BY p.cited_by_count DESC NULLS FIRST, p.paper_id ASC, a.author_id ASC LIMIT 20
+"""
+
+INTERNATIONAL_AUTHORS_SQL = """
+WITH c AS (SELECT author_id, unnest(countries) AS country FROM paper_authors),
+n AS (SELECT author_id, count(DISTINCT country) AS distinct_countries FROM c WHERE country IS NOT NULL GROUP BY author_id)
+SELECT a.author_id, a.display_name, a.total_papers, CAST(n.distinct_countries AS BIGINT) AS distinct_countries
+FROM n JOIN authors a ON a.author_id = n.author_id WHERE n.distinct_countries > 1
+ORDER BY distinct_countries DESC, a.author_id ASC LIMIT 20
+"""
+
+TOP_CORRESPONDING_AUTHORS_SQL = """
+SELECT a.author_id, a.display_name, CAST(count(*) AS BIGINT) AS corresponding_papers, a.total_papers
+FROM paper_authors l JOIN authors a ON a.author_id = l.author_id WHERE l.is_corresponding
+GROUP BY a.author_id, a.display_name, a.total_papers
+ORDER BY corresponding_papers DESC, a.author_id ASC LIMIT 20
+"""
+
+AFFILIATION_LOOKUP_SQL = """
+SELECT paper_id, author_id, countries, institution_ids FROM paper_authors
+WHERE coalesce(list_has_any(countries, ['DE', 'JP']), false)
+   OR coalesce(list_has_any(institution_ids, ['I300013', 'I300026']), false)
+"""

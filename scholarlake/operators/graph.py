@@ -29,3 +29,12 @@ def coauthor_pairs(paper_authors: DataFrame, block_size: int = 64) -> DataFrame:
     pairs = pairs.filter((F.col("b1") != F.col("b2")) | (F.col("a1") < F.col("a2")))
     edges = pairs.select(F.least("a1", "a2").alias("author_a"), F.greatest("a1", "a2").alias("author_b"), "paper_id")
     return edges.groupBy("author_a", "author_b").agg(F.count(F.lit(1)).cast("long").alias("shared_papers"))
+
+
+# Reference SQL (DuckDB dialect): the plain self-join.
+COAUTHOR_PAIRS_SQL = """
+WITH l AS (SELECT DISTINCT paper_id, author_id FROM paper_authors)
+SELECT a.author_id AS author_a, b.author_id AS author_b, CAST(count(DISTINCT a.paper_id) AS BIGINT) AS shared_papers
+FROM l a JOIN l b ON a.paper_id = b.paper_id AND a.author_id < b.author_id
+GROUP BY a.author_id, b.author_id
+"""

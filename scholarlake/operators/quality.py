@@ -167,10 +167,11 @@ def dq_duplicate_dois(papers, paper_authors=None, cfg=DEFAULT_CONFIG):
     members = with_doi.join(sizes, "doi", "left_semi")
     g = members.groupBy("doi").agg(
         F.array_sort(F.collect_list(F.struct("paper_id", "title"))).alias("m"))
+    titles = F.filter(F.transform("m", lambda x: x["title"]), lambda t: t.isNotNull())
     return g.join(sizes, "doi").select(
         "doi", "paper_count",
         F.array_join(F.transform("m", lambda x: x["paper_id"]), ", ").alias("paper_ids"),
-        F.array_join(F.transform("m", lambda x: x["title"]), " | ").alias("titles"))
+        F.when(F.size(titles) > 0, F.array_join(titles, " | ")).alias("titles"))
 
 
 def dq_suspicious_citations(papers, paper_authors=None, cfg=DEFAULT_CONFIG):
@@ -316,3 +317,71 @@ def gate_passes(report: DataFrame) -> bool:
     """The overall verdict: True when the 'ALL' row says PASS (one-row read)."""
     row = report.filter(F.col("category") == "ALL").select("status").first()
     return row is not None and row["status"] == "PASS"
+
+
+# Reference SQL of each check (DuckDB dialect), over tables named papers and paper_authors.
+_AS_OF_DATE = "DATE '2026-01-02'"
+_LINKS = "(SELECT paper_id, count(*) AS n, count(*) FILTER (WHERE author_position = 'first') AS n_first FROM paper_authors GROUP BY paper_id)"
+
+CHECK_SQL = {
+    "dq_missing_title": "SELECT paper_id, doi, title, publication_year, created_date FROM papers "
+                        "WHERE title IS NULL OR trim(title) = ''",
+    "dq_missing_publication_info": "SELECT paper_id, doi, title, publication_year, publication_date, journal_name, "
+                                   "created_date FROM papers WHERE publication_year IS NULL AND publication_date IS NULL",
+    "dq_papers_without_authors": "SELECT paper_id, doi, title, publication_year, author_count, first_author_name "
+                                 "FROM papers p WHERE NOT EXISTS (SELECT 1 FROM paper_authors l WHERE l.paper_id = p.paper_id)",
+    "dq_invalid_year": "SELECT paper_id, doi, title, publication_year, publication_date, created_date FROM papers "
+                       "WHERE publication_year < 1900 OR publication_year > 2100",
+    "dq_negative_counts": "SELECT paper_id, doi, title, cited_by_count, referenced_works_count, publication_year "
+                          "FROM papers WHERE cited_by_count < 0 OR referenced_works_count < 0",
+    "dq_date_year_mismatch": "SELECT paper_id, doi, title, publication_year, publication_date, "
+                             "CAST(year(publication_date) AS INT) AS date_year, "
+                             "CAST(publication_year - year(publication_date) AS INT) AS year_difference FROM papers "
+                             "WHERE publication_year IS NOT NULL AND publication_date IS NOT NULL "
+                             "AND year(publication_date) <> publication_year",
+    "dq_open_access_conflict": "SELECT paper_id, doi, title, is_open_access, oa_status, pdf_url, license FROM papers "
+                               "WHERE (is_open_access AND oa_status IN ('closed', 'null')) "
+                               "OR (NOT is_open_access AND oa_status IN ('gold', 'hybrid', 'green', 'bronze'))",
+    "dq_invalid_percentile": "SELECT paper_id, doi, title, citation_percentile, cited_by_count, publication_year "
+                             "FROM papers WHERE citation_percentile < 0 OR citation_percentile > 100",
+    "dq_author_count_mismatch": f"SELECT p.paper_id, p.title, p.author_count, CAST(coalesce(l.n, 0) AS BIGINT) AS link_count "
+                                f"FROM papers p LEFT JOIN {_LINKS} l ON l.paper_id = p.paper_id "
+                                f"WHERE p.author_count IS NOT NULL AND p.author_count <> coalesce(l.n, 0)",
+    "dq_duplicate_dois": "SELECT doi, CAST(count(*) AS BIGINT) AS paper_count, "
+                         "string_agg(paper_id, ', ' ORDER BY paper_id) AS paper_ids, "
+                         "string_agg(title, ' | ' ORDER BY paper_id) AS titles "
+                         "FROM papers WHERE doi IS NOT NULL GROUP BY doi HAVING count(*) > 1",
+    "dq_suspicious_citations": "SELECT paper_id, doi, title, cited_by_count, publication_year, journal_name, fwci, "
+                               "citation_percentile FROM papers WHERE cited_by_count > 100000",
+    "dq_recently_updated_retracted": f"SELECT paper_id, doi, title, is_retracted, updated_date, publication_year, "
+                                     f"journal_name, cited_by_count FROM papers WHERE is_retracted "
+                                     f"AND updated_date > CAST({_AS_OF_DATE} - INTERVAL 30 DAY AS TIMESTAMP)",
+    "dq_orphan_links": "SELECT paper_id, author_id, author_position, author_sequence, is_corresponding, created_at "
+                       "FROM paper_authors l WHERE NOT EXISTS (SELECT 1 FROM papers p WHERE p.paper_id = l.paper_id)",
+    "dq_missing_first_author": f"SELECT p.paper_id, p.doi, p.title, p.first_author_name, p.author_count, "
+                               f"CAST(coalesce(l.n, 0) AS BIGINT) AS actual_author_count "
+                               f"FROM papers p LEFT JOIN {_LINKS} l ON l.paper_id = p.paper_id "
+                               f"WHERE p.first_author_name IS NOT NULL AND coalesce(l.n_first, 0) = 0",
+    "dq_future_dated": f"SELECT paper_id, doi, title, publication_date, publication_year, created_date, "
+                       f"CAST(publication_date - {_AS_OF_DATE} AS INT) AS days_in_future FROM papers "
+                       f"WHERE publication_date > {_AS_OF_DATE}",
+    "dq_ingested_before_created": "SELECT paper_id, doi, title, created_date, ingested_at, "
+                                  "CAST((epoch_us(created_date) - epoch_us(ingested_at)) // 1000000 AS BIGINT) AS gap_seconds, "
+                                  "publication_year FROM papers "
+                                  "WHERE created_date IS NOT NULL AND ingested_at < created_date",
+}
+
+QUALITY_SUITE_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS check_name, '{CATEGORIES[name]}' AS category, count(*) = 0 AS passed, "
+    f"CAST(count(*) AS BIGINT) AS failure_count FROM ({CHECK_SQL[name]})"
+    for name in CATEGORIES)
+
+QUALITY_REPORT_SQL = (
+    f"WITH s AS ({QUALITY_SUITE_SQL}), g AS ("
+    "SELECT category, count(*) AS checks, count(*) FILTER (WHERE passed) AS passed, "
+    "coalesce(sum(failure_count), 0) AS issues FROM s GROUP BY category UNION ALL "
+    "SELECT 'ALL', count(*), count(*) FILTER (WHERE passed), coalesce(sum(failure_count), 0) FROM s) "
+    "SELECT category, CAST(checks AS BIGINT) AS checks, CAST(passed AS BIGINT) AS passed, "
+    "CAST(issues AS BIGINT) AS issues, "
+    "CAST((2000 * passed + checks) // (2 * checks) AS DOUBLE) / 10.0 AS pass_rate, "
+    "CASE WHEN passed = checks THEN 'PASS' ELSE 'FAIL' END AS status FROM g")

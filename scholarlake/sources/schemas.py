@@ -66,7 +66,17 @@ BY_NAME = {
 
 
 def columns(ddl: str) -> list[str]:
-    """Top-level column names of a DDL schema string."""
-    from pyspark.sql.types import _parse_datatype_string
-
-    return [f.name for f in _parse_datatype_string(ddl).fields]
+    """Top-level column names of a DDL schema string (no session needed)."""
+    names, depth, start = [], 0, 0
+    text = " ".join(ddl.split())
+    for i, ch in enumerate(text + ","):
+        if ch == "<":
+            depth += 1
+        elif ch == ">":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            field = text[start:i].strip()
+            if field:
+                names.append(field.split()[0])
+            start = i + 1
+    return names
