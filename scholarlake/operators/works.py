@@ -218,7 +218,7 @@ def stored_text_columns() -> dict[str, Column]:
         "journal_issn": src["issn_l"],
         "oa_status": F.col("open_access")["oa_status"],
         "license": F.col("primary_location")["license"],
-        "first_author_name": F.coalesce(F.col("repaired_first_author"), F.col("first_author_name")),
+        "first_author_name": F.when(F.col("rejected"), F.col("first_author_name")).otherwise(F.col("repaired_first_author")),
         "corresponding_author_name": F.col("corresponding_author_name"),
         "first_institution": F.col("first_institution"),
         "first_country": F.col("first_country"),

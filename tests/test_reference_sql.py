@@ -2,7 +2,7 @@
 
 import pytest
 
-from scholarlake.operators import analytics, authors, documented, graph, quality
+from scholarlake.operators import analytics, authors, documented, graph, quality, works_sql
 from scholarlake.plans import jobs
 from scholarlake.sources import sql as sqlsrc
 
@@ -56,3 +56,29 @@ def test_matches_reference(spark, data_dir, name, scale):
     want = rows_of_duck(duck(root), CASES[name])
     extra, missing = multiset_diff(got, want)
     assert not extra and not missing, f"{name}: {len(extra)} unexpected, {len(missing)} missing; e.g. {extra[:3]} vs {missing[:3]}"
+
+
+RAW_CASES = {
+    "normalize_identifiers": works_sql.NORMALIZE_IDENTIFIERS_SQL,
+    "reconcile_dates": works_sql.RECONCILE_DATES_SQL,
+    "cap_counts": works_sql.CAP_COUNTS_SQL,
+    "top_concepts": works_sql.TOP_CONCEPTS_SQL,
+    "summarize_authorships": works_sql.SUMMARIZE_AUTHORSHIPS_SQL,
+    "clean_authorships": works_sql.CLEAN_AUTHORSHIPS_SQL,
+    "repair_authorships": works_sql.REPAIR_AUTHORSHIPS_SQL,
+    "extract_authors": works_sql.EXTRACT_AUTHORS_SQL,
+    "extract_paper_authors": works_sql.EXTRACT_PAPER_AUTHORS_SQL,
+    "enforce_constraints": works_sql.ENFORCE_CONSTRAINTS_SQL,
+    "dedup_by_doi": works_sql.DEDUP_BY_DOI_SQL,
+    "record_outcomes": works_sql.RECORD_OUTCOMES_SQL,
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(RAW_CASES))
+def test_raw_matches_reference(spark, data_dir, name, scale):
+    root = f"{data_dir}/{scale}"
+    got = rows_of_spark(getattr(jobs, name)(spark, root))
+    want = rows_of_duck(duck(root), RAW_CASES[name])
+    extra, missing = multiset_diff(got, want)
+    assert not extra and not missing, f"{name}: {len(extra)} unexpected, {len(missing)} missing; e.g. {extra[:3]} vs {missing[:3]}"
