@@ -3,7 +3,7 @@
 import pytest
 
 from scholarlake.operators import analytics, authors, documented, graph, quality, works_sql
-from scholarlake.plans import jobs
+from scholarlake.plans import fetch_sql, jobs
 from scholarlake.sources import sql as sqlsrc
 
 from .compare import duck, multiset_diff, rows_of_duck, rows_of_spark
@@ -82,3 +82,26 @@ def test_raw_matches_reference(spark, data_dir, name, scale):
     want = rows_of_duck(duck(root), RAW_CASES[name])
     extra, missing = multiset_diff(got, want)
     assert not extra and not missing, f"{name}: {len(extra)} unexpected, {len(missing)} missing; e.g. {extra[:3]} vs {missing[:3]}"
+
+
+FETCH_CASES = {
+    "score_relevance": fetch_sql.SCORE_RELEVANCE_SQL,
+    "flag_field": fetch_sql.FLAG_FIELD_SQL,
+    "filter_relevant": fetch_sql.FILTER_RELEVANT_SQL,
+    "flag_keywords": fetch_sql.FLAG_KEYWORDS_SQL,
+    "resolve_concept": fetch_sql.RESOLVE_CONCEPT_SQL,
+    "select_recent_works": fetch_sql.SELECT_RECENT_WORKS_SQL,
+    "fetch_recent_ai_works": fetch_sql.FETCH_RECENT_AI_WORKS_SQL,
+    "relevance_summary": fetch_sql.RELEVANCE_SUMMARY_SQL,
+    "ingest_dry_run": fetch_sql.INGEST_DRY_RUN_SQL,
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(FETCH_CASES))
+def test_fetch_matches_reference(spark, data_dir, name, scale):
+    root = f"{data_dir}/{scale}"
+    got = rows_of_spark(getattr(jobs, name)(spark, root))
+    want = rows_of_duck(duck(root), FETCH_CASES[name])
+    extra, missing = multiset_diff(got, want)
+    assert not extra and not missing, f"{name}: {len(extra)} unexpected, {len(missing)} missing; e.g. {extra[:3]} vs {missing[:3]}"
