@@ -142,16 +142,20 @@ SELECT batch_id, ord, rejected, CASE WHEN NOT rejected THEN CAST(n_valid AS INT)
        CASE WHEN NOT rejected THEN rep_name END AS first_author_name, promoted
 FROM rp2""")
 
-EXTRACT_AUTHORS_SQL = _q("""
-SELECT batch_id, ord, author_id,
-       CASE WHEN a.author.display_name IS NULL OR a.author.display_name = '' THEN 'Unknown Author'
-            ELSE a.author.display_name END AS display_name,
-       nullif(string_split(a.author.orcid, 'orcid.org/')[-1], '') AS orcid,
-       a.institutions[1].display_name AS primary_institution, a.countries[1] AS primary_country
-FROM (SELECT *, row_number() OVER (PARTITION BY batch_id, ord, author_id ORDER BY pos DESC) AS k FROM va)
-WHERE k = 1""")
-
-EXTRACT_PAPER_AUTHORS_SQL = _q("""
+# Author rows (last occurrence per record and author) and link rows (first occurrence), with
+# the record's outcome, as SELECTs over the chain.
+AUTHOR_ROWS = """
+SELECT v.batch_id, v.ord, v.author_id,
+       CASE WHEN v.a.author.display_name IS NULL OR v.a.author.display_name = '' THEN 'Unknown Author'
+            ELSE v.a.author.display_name END AS display_name,
+       nullif(string_split(v.a.author.orcid, 'orcid.org/')[-1], '') AS orcid,
+       v.a.institutions[1].display_name AS primary_institution, v.a.countries[1] AS primary_country,
+       o.outcome
+FROM (SELECT *, row_number() OVER (PARTITION BY batch_id, ord, author_id ORDER BY pos DESC) AS k FROM va) v
+JOIN oc o ON o.batch_id = v.batch_id AND o.ord = v.ord
+WHERE v.k = 1"""
+
+LINK_ROWS = """
 SELECT v.batch_id, v.ord, p.n_paper_id AS paper_id, v.author_id,
        CASE WHEN p.promoted AND v.seq = 1 THEN 'first' ELSE v.a.author_position END AS author_position,
        CAST(v.seq AS INT) AS author_sequence, coalesce(v.a.is_corresponding, false) AS is_corresponding,
@@ -162,10 +166,19 @@ SELECT v.batch_id, v.ord, p.n_paper_id AS paper_id, v.author_id,
             THEN list_transform(list_filter(v.a.institutions, lambda i: i.id <> ''),
                                 lambda i: regexp_extract(i.id, '[^/]*$')) END AS institution_ids,
        CASE WHEN len(v.a.countries) > 0 THEN v.a.countries END AS countries,
-       CASE WHEN len(v.a.raw_affiliation_strings) > 0 THEN v.a.raw_affiliation_strings END AS raw_affiliation_strings
+       CASE WHEN len(v.a.raw_affiliation_strings) > 0 THEN v.a.raw_affiliation_strings END AS raw_affiliation_strings,
+       p.outcome
 FROM (SELECT *, row_number() OVER (PARTITION BY batch_id, ord, author_id ORDER BY pos) AS k FROM va) v
-JOIN rp2 p ON p.batch_id = v.batch_id AND p.ord = v.ord
-WHERE v.k = 1 AND p.n_paper_id IS NOT NULL AND NOT p.rejected""")
+JOIN oc p ON p.batch_id = v.batch_id AND p.ord = v.ord
+WHERE v.k = 1 AND p.n_paper_id IS NOT NULL AND NOT p.rejected"""
+
+EXTRACT_AUTHORS_SQL = _q(
+    "SELECT batch_id, ord, author_id, display_name, orcid, primary_institution, primary_country FROM ("
+    + AUTHOR_ROWS + ")")
+
+EXTRACT_PAPER_AUTHORS_SQL = _q(
+    "SELECT batch_id, ord, paper_id, author_id, author_position, author_sequence, is_corresponding, "
+    "institution_names, institution_ids, countries, raw_affiliation_strings FROM (" + LINK_ROWS + ")")
 
 ENFORCE_CONSTRAINTS_SQL = _q("SELECT batch_id, ord, reasons FROM cons WHERE len(reasons) > 0")
 

@@ -3,7 +3,7 @@
 import pytest
 
 from scholarlake.operators import analytics, authors, documented, graph, quality, works_sql
-from scholarlake.plans import fetch_sql, jobs
+from scholarlake.plans import fetch_sql, ingest_sql, jobs
 from scholarlake.sources import sql as sqlsrc
 
 from .compare import duck, multiset_diff, rows_of_duck, rows_of_spark
@@ -94,6 +94,10 @@ FETCH_CASES = {
     "fetch_recent_ai_works": fetch_sql.FETCH_RECENT_AI_WORKS_SQL,
     "relevance_summary": fetch_sql.RELEVANCE_SUMMARY_SQL,
     "ingest_dry_run": fetch_sql.INGEST_DRY_RUN_SQL,
+    "upsert_papers": ingest_sql.UPSERT_PAPERS_SQL,
+    "upsert_authors": ingest_sql.UPSERT_AUTHORS_SQL,
+    "upsert_paper_authors": ingest_sql.UPSERT_PAPER_AUTHORS_SQL,
+    "import_stats": ingest_sql.IMPORT_STATS_SQL,
 }
 
 
