@@ -205,13 +205,14 @@ def import_stats(spark, root):
 def import_works_file(spark, root):
     """Import the first landed batch: publish merged tables, report counters and an exit code."""
     t = _t(spark, root)
-    m = ingest.merge_batch(t.works, t.landings, t.papers, t.authors, t.paper_authors)
+    b = ingest.batch_selector(t.works, None)
+    prepared = W.prepare(t.works.filter(F.col("batch_id") == b)).persist()
     folder = run_folder(spark, "import")
-    touched = m.prepared.filter(F.col("outcome") == "stored").select("paper_id")
-    new_links = m.paper_authors.drop("change")
-    new_papers = m.papers.drop("change")
-    authors = ingest.refresh_touched(new_papers, m.authors.drop("change"), new_links, touched)
-    publish.write_snapshot({"papers": new_papers, "authors": authors, "paper_authors": new_links}, folder)
+    version = publish._new_version()
+    current = {"papers": t.papers, "authors": t.authors, "paper_authors": t.paper_authors}
+    ingest.write_ingested(prepared, current, f"{folder}/v={version}", "ord", as_of=ingest.batch_clock(t.landings, b))
+    ingest.commit(spark, folder, version)
+    prepared.unpersist()
     stats = ingest.import_stats(t.works, t.landings, t.papers, t.authors, t.paper_authors)
     return stats.withColumn("exit_code", F.when(F.col("failed") > 0, 1).otherwise(0))
 

@@ -11,6 +11,9 @@ FROM {papers}
 WHERE ai_relevance_score > :threshold
 """
 
+# The same query with the default bound inlined, over a table named papers.
+RELEVANCE_THRESHOLD_SCAN_SQL = "SELECT paper_id, title, ai_relevance_score FROM papers WHERE ai_relevance_score > 0.4"
+
 
 def run_sql(spark: SparkSession, sql: str, args: dict | None = None, **tables: DataFrame) -> DataFrame:
     """Run SQL with bound parameters; DataFrames are referenced as {name} in the text."""
