@@ -203,6 +203,16 @@ def with_stored_flag(works: DataFrame, rules: rel.RelevanceRules = rel.DEFAULT_R
         "ai_relevance_score", rel.stored_score(F.col("has_ai_field")))
 
 
+def store_weighted_score(prepared: DataFrame) -> DataFrame:
+    """Store the weighted score and field flag instead of the 0.5/0 keyword flag.
+
+    Needs with_relevance; by default the stored relevance is the keyword flag."""
+    return prepared.withColumns({
+        "ai_relevance_score": F.col("relevance_score").cast("decimal(5,4)"),
+        "has_ai_field": F.col("in_field"),
+    })
+
+
 # --- constraints -----------------------------------------------------------
 
 def stored_text_columns() -> dict[str, Column]:
