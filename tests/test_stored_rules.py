@@ -170,3 +170,20 @@ def test_cascade_delete_refreshes_authors_who_lost_links(spark):
         ("P2", "A"), ("gone", "A")]
     row = out["authors"].collect()
     assert [(r["author_id"], r["total_papers"], r["total_citations"]) for r in row] == [("A", 2, 7)]
+
+
+def test_broadcast_and_shuffled_merges_agree(spark, data_dir):
+    import os
+
+    from scholarlake.operators import works as W
+    from scholarlake.plans import ingest
+    from scholarlake.sources.tables import Tables
+
+    t = Tables(spark, os.path.join(data_dir, "sf0.01"))
+    prepared = W.prepare(t.works.filter(F.col("batch_id") == 1000))
+    p_in, a_in, l_in = ingest.stored_inputs(prepared, F.lit(T1))
+    for target, inc, policy in ((t.papers, p_in, M.PAPERS_POLICY), (t.authors, a_in, M.AUTHORS_POLICY),
+                                (t.paper_authors, l_in, M.LINKS_POLICY)):
+        a = M.merge(target, inc, policy)
+        b = M.merge(target, inc, policy, broadcast_rows=None)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
