@@ -205,12 +205,12 @@ def import_stats(spark, root):
 def import_works_file(spark, root):
     """Import the first landed batch: publish merged tables, report counters and an exit code."""
     t = _t(spark, root)
-    b = ingest.batch_selector(t.works, None)
-    prepared = W.prepare(t.works.filter(F.col("batch_id") == b)).persist()
+    b, as_of = ingest.resolve_batch(t.works, t.landings)
+    prepared = W.prepare(t.works.filter(F.col("batch_id") == F.lit(b))).persist()
     folder = run_folder(spark, "import")
     version = publish._new_version()
     current = {"papers": t.papers, "authors": t.authors, "paper_authors": t.paper_authors}
-    ingest.write_ingested(prepared, current, f"{folder}/v={version}", "ord", as_of=ingest.batch_clock(t.landings, b))
+    ingest.write_ingested(prepared, current, f"{folder}/v={version}", "ord", as_of=F.lit(as_of).cast("timestamp_ntz"))
     ingest.commit(spark, folder, version)
     prepared.unpersist()
     stats = ingest.import_stats(t.works, t.landings, t.papers, t.authors, t.paper_authors)

@@ -15,13 +15,29 @@ from pyspark.sql import DataFrame, SparkSession
 from . import schemas
 
 
+# Tables whose rows carry heavy per-row array work (nested records).
+SPREAD = ("works",)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one table with its declared schema.
+
+    A nested-record table stored in few row groups would run its per-row
+    array work on as many tasks as it has row groups; when it has fewer
+    input partitions than the session's parallelism its rows are spread
+    evenly first.  Large inputs already have many partitions and are read
+    as they are."""
     path = f"{root.rstrip('/')}/{name}.parquet"
     reader = spark.read
     ddl = schemas.BY_NAME.get(name)
     if ddl is not None:
         reader = reader.schema(ddl)
-    return reader.parquet(path)
+    df = reader.parquet(path)
+    if name in SPREAD:
+        want = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < want:
+            df = df.repartition(want)
+    return df
 
 
 class Tables:
