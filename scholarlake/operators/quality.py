@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_of_literal
@@ -236,14 +236,16 @@ def _stack(counts: DataFrame, names: list[str]) -> DataFrame:
 
 
 def run_quality_suite(papers: DataFrame, paper_authors: DataFrame, cfg: CheckConfig = DEFAULT_CONFIG,
-                      extra_checks: dict | None = None) -> DataFrame:
+                      extra_checks: dict | None = None, continue_on_failure: bool = True) -> DataFrame:
     """One row per check: check_name, category, passed, failure_count.
 
     Row-level checks are one pass of count_if over papers with link
     statistics; the group check (DOIs) and the link check (orphans) are
     their own small aggregates.  A check whose plan cannot be built fails
     with a NULL count and does not stop the others.  `extra_checks` maps
-    a name to (category, function(papers, paper_authors, cfg) -> failing rows)."""
+    a name to (category, function(papers, paper_authors, cfg) -> failing rows).
+    With continue_on_failure=False a category reports its checks only up to
+    and including its first failure, as a runner that stops there would."""
     spark = papers.sparkSession
     preds = paper_predicates(cfg)
     parts = []
@@ -275,12 +277,19 @@ def run_quality_suite(papers: DataFrame, paper_authors: DataFrame, cfg: CheckCon
         out = out.unionByName(p)
     cat_map = F.create_map(*[F.lit(x) for kv in categories.items() for x in kv])
     order_map = F.create_map(*[F.lit(x) for i, n in enumerate(categories) for x in (n, i)])
-    return out.select(
+    res = out.select(
         "check_name",
         cat_map[F.col("check_name")].alias("category"),
         F.coalesce(F.col("failure_count") == 0, F.lit(False)).alias("passed"),
         "failure_count",
-    ).orderBy(order_map[F.col("check_name")])
+        order_map[F.col("check_name")].alias("_pos"),
+    )
+    if not continue_on_failure:
+        # One row per check: the window spans at most the suite's own checks.
+        w = Window.partitionBy("category").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+        earlier = F.coalesce(F.sum(F.when(~F.col("passed"), 1).otherwise(0)).over(w), F.lit(0))
+        res = res.withColumn("_failed_before", earlier).filter(F.col("_failed_before") == 0).drop("_failed_before")
+    return res.orderBy("_pos").drop("_pos")
 
 
 def quality_samples(papers: DataFrame, paper_authors: DataFrame, cfg: CheckConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -187,3 +187,12 @@ def test_broadcast_and_shuffled_merges_agree(spark, data_dir):
         a = M.merge(target, inc, policy)
         b = M.merge(target, inc, policy, broadcast_rows=None)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_suite_can_stop_a_category_at_its_first_failure(spark):
+    p = papers(spark, [{"paper_id": "P1", "title": None, "publication_year": 1800}])
+    pa = links(spark, [{"paper_id": "P1", "author_id": "A"}])
+    names = [r["check_name"] for r in Q.run_quality_suite(p, pa, continue_on_failure=False).collect()]
+    assert "dq_missing_title" in names and "dq_missing_publication_info" not in names
+    assert "dq_invalid_year" in names and "dq_negative_counts" not in names
+    assert len(Q.run_quality_suite(p, pa).collect()) == 16
