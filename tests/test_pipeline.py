@@ -113,3 +113,30 @@ def test_every_registered_job_runs_on_the_odd_tables(spark, data_dir):
                  "build_title_index", "publish_tables"):
         assert getattr(jobs, name)(spark, root).count() >= 0
     assert W.prepare(Tables(spark, root).works).count() == Tables(spark, root).works.count()
+
+
+def test_stream_resumes_over_separately_landed_batches(spark, data_dir, tmp_path):
+    t = Tables(spark, _root(data_dir))
+    landing = str(tmp_path / "landing")
+    out = str(tmp_path / "s2")
+    state, checkpoint = f"{out}/tables", f"{out}/checkpoint"
+    ids = sorted(r["batch_id"] for r in t.works.select("batch_id").distinct().collect())
+
+    def land(batch_ids):
+        for b in batch_ids:
+            t.works.filter(F.col("batch_id") == b).coalesce(1).write.mode("append").parquet(landing)
+
+    land(ids[:2])
+    stream.start(spark, t, state, checkpoint, source_path=landing).awaitTermination()
+    first = stream._commits(spark, state).collect()
+    assert sorted(b for r in first for b in r["batches"]) == ids[:2]
+    land(ids[2:])
+    stream.start(spark, t, state, checkpoint, source_path=landing).awaitTermination()
+    commits = stream._commits(spark, state).collect()
+    applied = [b for r in commits for b in r["batches"]]
+    assert sorted(applied) == ids and len(applied) == len(set(applied))
+    got = stream.final_papers(spark, state, t).select("paper_id", "title", "cited_by_count", "ingested_at")
+    prepared = ingest.dry_run(t.works, t.concepts, t.landings)
+    want = ingest.ingest_prepared(prepared, t.papers, t.authors, t.paper_authors, "rank")["papers"].select(
+        "paper_id", "title", "cited_by_count", "ingested_at")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
