@@ -51,3 +51,31 @@ def search_with_index(papers: DataFrame, index: DataFrame, term: str = DEFAULT_T
     by_text = papers.filter(F.coalesce(F.col("title").ilike(f"%{term}%"), F.lit(False))).select("paper_id")
     ids = hits.unionByName(by_text).distinct()
     return _present(papers.join(ids, "paper_id", "left_semi"), limit)
+
+
+# Reference SQL (DuckDB dialect): the same tokens, stop words and suffix rules.
+def _sql_stems(text: str) -> str:
+    from ..functions.text import STOP_WORDS, SUFFIX_RULES, TOKEN_PATTERN
+
+    stop = "[" + ", ".join(f"'{w}'" for w in STOP_WORDS) + "]"
+    word = "w"
+    for pat, rep in SUFFIX_RULES:
+        word = f"regexp_replace({word}, '{pat}', '{rep.replace('$1', chr(92) + '1')}')"
+    tokens = f"regexp_extract_all(lower(coalesce({text}, '')), '{TOKEN_PATTERN}')"
+    return (f"list_distinct(list_transform(list_filter({tokens}, lambda w: NOT list_contains({stop}, w)), "
+            f"lambda w: {word}))")
+
+
+BUILD_TITLE_INDEX_SQL = f"SELECT DISTINCT unnest({_sql_stems('title')}) AS stem, paper_id FROM papers"
+
+_WANTED = _sql_stems("'" + DEFAULT_TERM + "'")
+
+SEARCH_PAPERS_SQL = f"""
+WITH p AS (SELECT papers.*, {_sql_stems('title')} AS stems FROM papers)
+SELECT title, coalesce(journal_name, 'Unknown Journal') AS journal, publication_date AS date,
+       cited_by_count AS citations, is_open_access AS open_access, coalesce(primary_topic, 'Unknown') AS topic, paper_id
+FROM p
+WHERE (len({_WANTED}) > 0 AND len(list_filter({_WANTED}, lambda s: NOT list_contains(p.stems, s))) = 0)
+   OR coalesce(title ILIKE '%{DEFAULT_TERM}%', false)
+ORDER BY cited_by_count DESC NULLS FIRST, publication_date DESC NULLS FIRST, paper_id ASC LIMIT 50
+"""

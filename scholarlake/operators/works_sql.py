@@ -186,3 +186,37 @@ DEDUP_BY_DOI_SQL = _q("SELECT batch_id, ord, n_paper_id AS paper_id, n_doi_key A
                       "FROM dp WHERE n_paper_id IS NOT NULL")
 
 RECORD_OUTCOMES_SQL = _q("SELECT batch_id, ord, n_paper_id AS paper_id, outcome FROM oc")
+
+
+# The stored paper row of every record, stamped with its batch's clock.
+FLATTEN_PAPERS_SQL = _q("""
+SELECT o.n_paper_id AS paper_id, o.n_doi AS doi,
+       CASE WHEN o.title IS NOT NULL AND o.title <> '' THEN o.title ELSE o.display_name END AS title,
+       o.n_year AS publication_year, o.n_date AS publication_date, o.type AS paper_type, o.language,
+       o.primary_location.source.display_name AS journal_name,
+       o.primary_location.source.host_organization_name AS publisher,
+       o.primary_location.source.issn_l AS journal_issn, o.primary_location.source.is_core AS is_core_journal,
+       o.open_access.is_oa AS is_open_access, o.open_access.oa_status AS oa_status,
+       coalesce(nullif(o.primary_location.pdf_url, ''), o.open_access.oa_url) AS pdf_url,
+       o.primary_location.landing_page_url AS landing_page_url, o.primary_location.license AS license,
+       CASE WHEN NOT o.rejected THEN CAST(o.n_valid AS INT) END AS author_count,
+       CASE WHEN NOT o.rejected THEN o.rep_name END AS first_author_name,
+       o.corresponding_author_name, o.institution_count, o.country_count, o.first_institution, o.first_country,
+       TRY_CAST(o.n_cit AS INT) AS cited_by_count, TRY_CAST(o.n_ref AS INT) AS referenced_works_count,
+       TRY_CAST(o.fwci AS DECIMAL(10, 4)) AS fwci, TRY_CAST(o.citation_percentile AS DECIMAL(5, 2)) AS citation_percentile,
+       o.topics[1].display_name AS primary_topic, o.top_concept_1, o.top_concept_2, o.top_concept_3,
+       CASE WHEN len(o.keywords) > 0 THEN list_transform(o.keywords, lambda k: k.display_name) END AS keywords,
+       coalesce(o.is_retracted, false) AS is_retracted, coalesce(o.is_paratext, false) AS is_paratext,
+       coalesce(cardinality(o.abstract_inverted_index) > 0, false) AS has_abstract,
+       CAST(CASE WHEN f.flag THEN 0.5 ELSE 0 END AS DECIMAL(5, 4)) AS ai_relevance_score, f.flag AS has_ai_field,
+       TRY_CAST(o.created_date AS TIMESTAMP) AS created_date, TRY_CAST(o.updated_date AS TIMESTAMP) AS updated_date,
+       c.as_of AS ingested_at, o.batch_id, o.ord, o.outcome
+FROM oc o
+LEFT JOIN (SELECT DISTINCT batch_id, as_of FROM landings) c ON c.batch_id = o.batch_id
+JOIN (
+  SELECT batch_id, ord, bool_or(regexp_matches(lower(x), 'artificial intelligence|machine learning|deep learning|neural network|ai|ml|dl')) AS flag
+  FROM (SELECT batch_id, ord, coalesce(title, '') AS x FROM src
+        UNION ALL SELECT batch_id, ord, coalesce(c.display_name, '') FROM (SELECT batch_id, ord, unnest(concepts) AS c FROM src)
+        UNION ALL SELECT batch_id, ord, coalesce(k.display_name, '') FROM (SELECT batch_id, ord, unnest(keywords) AS k FROM src))
+  GROUP BY batch_id, ord) f ON f.batch_id = o.batch_id AND f.ord = o.ord
+""")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from scholarlake.operators import analytics, authors, documented, graph, quality, works_sql
+from scholarlake.operators import analytics, authors, documented, graph, quality, search, works_sql
 from scholarlake.plans import fetch_sql, ingest_sql, jobs
 from scholarlake.sources import sql as sqlsrc
 
@@ -41,6 +41,8 @@ CASES = {
     "author_productivity": authors.AUTHOR_PRODUCTIVITY_SQL,
     "cascade_delete": authors.CASCADE_DELETE_SQL,
     "coauthor_pairs": graph.COAUTHOR_PAIRS_SQL,
+    "search_papers": search.SEARCH_PAPERS_SQL,
+    "build_title_index": search.BUILD_TITLE_INDEX_SQL,
     "run_quality_suite": quality.QUALITY_SUITE_SQL,
     "quality_report": quality.QUALITY_REPORT_SQL,
     "relevance_threshold_scan": sqlsrc.RELEVANCE_THRESHOLD_SQL.replace("{papers}", "papers").replace(":threshold", "0.4"),
@@ -71,6 +73,7 @@ RAW_CASES = {
     "enforce_constraints": works_sql.ENFORCE_CONSTRAINTS_SQL,
     "dedup_by_doi": works_sql.DEDUP_BY_DOI_SQL,
     "record_outcomes": works_sql.RECORD_OUTCOMES_SQL,
+    "flatten_papers": works_sql.FLATTEN_PAPERS_SQL,
 }
 
 
