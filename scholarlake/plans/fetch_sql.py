@@ -128,3 +128,27 @@ FROM j"""
 
 INGEST_DRY_RUN_SQL = ("WITH " + _FETCH + "," + work_ctes("kept", "rank")
                       + " SELECT batch_id, ord, n_paper_id AS paper_id, outcome FROM oc")
+
+
+# Final papers after every landed batch, in batch order, merged the records the
+# dry run marks stored (in rank order); each paper's last storing batch.
+INGEST_STREAM_SQL = "WITH " + _FETCH + "," + work_ctes("kept", "rank") + """,
+inc AS (
+  SELECT n_paper_id AS paper_id, batch_id, rank, as_of,
+         CASE WHEN title IS NOT NULL AND title <> '' THEN title ELSE display_name END AS title,
+         primary_location.source.display_name AS journal_name, CAST(n_cit AS INT) AS cited_by_count,
+         try_cast(updated_date AS TIMESTAMP) AS updated_date
+  FROM oc WHERE outcome = 'stored'),
+lst AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY paper_id ORDER BY batch_id DESC, rank DESC) AS k
+                       FROM inc) WHERE k = 1),
+kp AS (SELECT paper_id, arg_max(journal_name, (batch_id, rank)) FILTER (WHERE journal_name IS NOT NULL) AS journal_name
+       FROM inc GROUP BY paper_id)
+SELECT coalesce(p.paper_id, l.paper_id) AS paper_id,
+       CASE WHEN l.paper_id IS NOT NULL THEN l.title ELSE p.title END AS title,
+       CASE WHEN l.paper_id IS NOT NULL THEN coalesce(kp.journal_name, p.journal_name) ELSE p.journal_name END AS journal_name,
+       CASE WHEN l.paper_id IS NOT NULL THEN l.cited_by_count ELSE p.cited_by_count END AS cited_by_count,
+       CASE WHEN l.paper_id IS NOT NULL THEN l.updated_date ELSE p.updated_date END AS updated_date,
+       CASE WHEN l.paper_id IS NOT NULL THEN l.as_of ELSE p.ingested_at END AS ingested_at,
+       l.batch_id AS last_batch_id
+FROM papers p FULL OUTER JOIN lst l ON p.paper_id = l.paper_id LEFT JOIN kp ON kp.paper_id = l.paper_id
+"""

@@ -28,13 +28,13 @@ DEFAULTS = {
 KEYS = {"papers": ["paper_id"], "authors": ["author_id"], "paper_authors": ["paper_id", "author_id"]}
 
 
-def typed(name: str, df: DataFrame) -> DataFrame:
-    """Cast to the stored schema (column order and types) and fill the defaults."""
+def typed(name: str, df: DataFrame, fill_defaults: bool = False) -> DataFrame:
+    """Cast to the stored schema (column order and types); optionally fill the column defaults."""
     from pyspark.sql.types import _parse_datatype_string
 
     st = _parse_datatype_string(schemas.BY_NAME[name])
     out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in st.fields])
-    return out.na.fill(DEFAULTS.get(name, {}))
+    return out.na.fill(DEFAULTS.get(name, {})) if fill_defaults else out
 
 
 def _new_version() -> str:
@@ -63,12 +63,12 @@ def read_snapshot(spark: SparkSession, root: str, version: str | None = None) ->
     return {t: spark.read.schema(schemas.BY_NAME[t]).parquet(f"{root}/v={version}/{t}") for t in TABLES}
 
 
-def write_snapshot(tables: dict[str, DataFrame], root: str, reset: bool = False) -> str:
+def write_snapshot(tables: dict[str, DataFrame], root: str, reset: bool = False, fill_defaults: bool = False) -> str:
     """Write all tables of one version, then commit it.  Returns the version."""
     version = _new_version()
     spark = next(iter(tables.values())).sparkSession
     for t in TABLES:
-        typed(t, tables[t]).write.mode("errorifexists").parquet(f"{root}/v={version}/{t}")
+        typed(t, tables[t], fill_defaults).write.mode("errorifexists").parquet(f"{root}/v={version}/{t}")
     (spark.createDataFrame([(version, reset)], "version string, reset boolean")
      .coalesce(1).write.mode("append").json(f"{root}/{COMMITS}"))
     return version
@@ -79,7 +79,7 @@ def _upsert_all(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def publish_tables(tables: dict[str, DataFrame], root: str, reset: bool = False) -> str:
-    """Create or reset the three stored tables under `root`.
+    """Create or reset the three stored tables under `root`, filling column defaults.
 
     Without reset, rows of the input replace stored rows with the same key
     and other stored rows stay, so publishing the same input twice gives
@@ -88,6 +88,19 @@ def publish_tables(tables: dict[str, DataFrame], root: str, reset: bool = False)
     current = None if reset else read_snapshot(spark, root)
     out = {}
     for t in TABLES:
-        new = typed(t, tables[t])
+        new = typed(t, tables[t], fill_defaults=True)
         out[t] = new if current is None else _upsert_all(current[t], new, KEYS[t])
-    return write_snapshot(out, root, reset=reset)
+    return write_snapshot(out, root, reset=reset, fill_defaults=True)
+
+
+# Reference SQL (DuckDB dialect): the inventory of publishing the input tables into an empty folder.
+PUBLISH_TABLES_SQL = """
+SELECT 'papers' AS name, 'table' AS kind, CAST(count(*) AS BIGINT) AS row_count FROM papers
+UNION ALL SELECT 'authors', 'table', count(*) FROM authors
+UNION ALL SELECT 'paper_authors', 'table', count(*) FROM paper_authors
+UNION ALL SELECT 'first_authors', 'view', count(*) FROM paper_authors l JOIN authors a ON a.author_id = l.author_id
+          WHERE l.author_position = 'first'
+UNION ALL SELECT 'corresponding_authors', 'view', count(*) FROM paper_authors l JOIN authors a ON a.author_id = l.author_id
+          WHERE l.is_corresponding
+UNION ALL SELECT 'author_productivity', 'view', count(*) FROM authors WHERE total_papers > 0
+"""

@@ -4,6 +4,7 @@ import pytest
 
 from scholarlake.operators import analytics, authors, documented, graph, quality, search, works_sql
 from scholarlake.plans import fetch_sql, ingest_sql, jobs
+from scholarlake.sources import database, publish
 from scholarlake.sources import sql as sqlsrc
 
 from .compare import duck, multiset_diff, rows_of_duck, rows_of_spark
@@ -101,6 +102,10 @@ FETCH_CASES = {
     "upsert_authors": ingest_sql.UPSERT_AUTHORS_SQL,
     "upsert_paper_authors": ingest_sql.UPSERT_PAPER_AUTHORS_SQL,
     "import_stats": ingest_sql.IMPORT_STATS_SQL,
+    "import_works_file": ingest_sql.IMPORT_WORKS_FILE_SQL,
+    "ingest_stream": fetch_sql.INGEST_STREAM_SQL,
+    "publish_tables": publish.PUBLISH_TABLES_SQL,
+    "database_roundtrip": database.DATABASE_ROUNDTRIP_SQL,
 }
 
 
