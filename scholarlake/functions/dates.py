@@ -1,5 +1,7 @@
 """Date and timestamp parsing of raw ISO text."""
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,5 +19,13 @@ def iso_timestamp(c) -> Column:
 
 
 def as_of_literal(as_of) -> Column:
-    """The job clock as a timestamp literal; accepts text or datetime."""
-    return F.lit(as_of).cast("timestamp_ntz") if not isinstance(as_of, Column) else as_of.cast("timestamp_ntz")
+    """The job clock as a timestamp without zone; accepts a Column, text or a naive datetime.
+
+    A datetime goes in as text, so the session time zone cannot shift it."""
+    if isinstance(as_of, Column):
+        return as_of.cast("timestamp_ntz")
+    if isinstance(as_of, dt.datetime):
+        as_of = as_of.strftime("%Y-%m-%d %H:%M:%S.%f")
+    elif isinstance(as_of, dt.date):
+        as_of = as_of.isoformat()
+    return F.lit(as_of).cast("timestamp_ntz")

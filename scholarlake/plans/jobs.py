@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import relevance as rel
+from ..functions.dates import as_of_literal
 from ..operators import analytics as AN
 from ..operators import authors as AU
 from ..operators import documented as D
@@ -210,7 +211,7 @@ def import_works_file(spark, root):
     folder = run_folder(spark, "import")
     version = publish._new_version()
     current = {"papers": t.papers, "authors": t.authors, "paper_authors": t.paper_authors}
-    ingest.write_ingested(prepared, current, f"{folder}/v={version}", "ord", as_of=F.lit(as_of).cast("timestamp_ntz"))
+    ingest.write_ingested(prepared, current, f"{folder}/v={version}", "ord", as_of=as_of_literal(as_of))
     ingest.commit(spark, folder, version)
     prepared.unpersist()
     stats = ingest.import_stats(t.works, t.landings, t.papers, t.authors, t.paper_authors)
