@@ -235,12 +235,11 @@ def import_works_file(spark, root):
     b, as_of = ingest.resolve_batch(t.works, t.landings)
     prepared = W.prepare(t.works.filter(F.col("batch_id") == F.lit(b))).persist()
     folder = run_folder(spark, "import")
-    version = publish._new_version()
+    version = publish.new_version()
     current = {"papers": t.papers, "authors": t.authors, "paper_authors": t.paper_authors}
     ingest.write_ingested(prepared, current, f"{folder}/v={version}", "ord", as_of=as_of_literal(as_of))
     ingest.commit(spark, folder, version)
-    prepared.unpersist()
-    stats = ingest.import_stats(t.works, t.landings, t.papers, t.authors, t.paper_authors)
+    stats = ingest.import_stats(t.works, t.landings, t.papers, t.authors, t.paper_authors, prepared=prepared)
     return stats.withColumn("exit_code", F.when(F.col("failed") > 0, 1).otherwise(0))
 
 

@@ -37,7 +37,7 @@ def typed(name: str, df: DataFrame, fill_defaults: bool = False) -> DataFrame:
     return out.na.fill(DEFAULTS.get(name, {})) if fill_defaults else out
 
 
-def _new_version() -> str:
+def new_version() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
@@ -65,7 +65,7 @@ def read_snapshot(spark: SparkSession, root: str, version: str | None = None) ->
 
 def write_snapshot(tables: dict[str, DataFrame], root: str, reset: bool = False, fill_defaults: bool = False) -> str:
     """Write all tables of one version, then commit it.  Returns the version."""
-    version = _new_version()
+    version = new_version()
     spark = next(iter(tables.values())).sparkSession
     for t in TABLES:
         typed(t, tables[t], fill_defaults).write.mode("errorifexists").parquet(f"{root}/v={version}/{t}")
