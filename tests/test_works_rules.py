@@ -125,3 +125,19 @@ def test_record_outcome_order(spark):
         "missing_id", "missing_title", "stored", "no_valid_authors", "constraint", "constraint"]
     reasons = _one(W.prepare(w).filter(F.col("ord") >= 4), "reasons")
     assert reasons == [(["year_range"],), (["too_long"],)]
+
+
+def test_term_resolution_without_broadcast_matches(spark):
+    from .rows import frame
+    from scholarlake.sources import schemas
+
+    concepts = frame(spark, schemas.CONCEPTS, [
+        {"id": "C1", "display_name": "Artificial intelligence", "cited_by_count": 5},
+        {"id": "C2", "display_name": "Artificial Intelligence (AI) ethics", "cited_by_count": 5},
+        {"id": "C3", "display_name": "Machine learning", "cited_by_count": None},
+        {"id": "C4", "display_name": "AI", "cited_by_count": 1}])
+    batches = spark.createDataFrame([(1, "artificial intelligence"), (2, "ai"), (3, "LEARNING"), (4, "zzz"), (5, None)],
+                                    "batch_id long, concept_term string")
+    a = {r[0]: r[1] for r in fetch.resolve_terms(concepts, batches).collect()}
+    b = {r[0]: r[1] for r in fetch.resolve_terms(concepts, batches, max_broadcast_terms=1).collect()}
+    assert a == b == {"artificial intelligence": "C1", "ai": "C2", "LEARNING": "C3"}
