@@ -258,16 +258,14 @@ def run_quality_suite(papers: DataFrame, paper_authors: DataFrame, cfg: CheckCon
         failed += list(preds)
     for name, fn in (("dq_duplicate_dois", dq_duplicate_dois), ("dq_orphan_links", dq_orphan_links)):
         try:
-            parts.append(fn(papers, paper_authors, cfg).agg(F.count(F.lit(1)).alias(name)).transform(
-                lambda d, n=name: _stack(d, [n])))
+            parts.append(_stack(fn(papers, paper_authors, cfg).agg(F.count(F.lit(1)).alias(name)), [name]))
         except Exception:
             failed.append(name)
     categories = dict(CATEGORIES)
     for name, (category, fn) in (extra_checks or {}).items():
         categories[name] = category
         try:
-            parts.append(fn(papers, paper_authors, cfg).agg(F.count(F.lit(1)).alias(name)).transform(
-                lambda d, n=name: _stack(d, [n])))
+            parts.append(_stack(fn(papers, paper_authors, cfg).agg(F.count(F.lit(1)).alias(name)), [name]))
         except Exception:
             failed.append(name)
     if failed:
