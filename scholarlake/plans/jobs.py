@@ -23,7 +23,7 @@ from ..operators import search as S
 from ..operators import works as W
 from ..session import run_folder
 from ..sources import database, publish, sql, staging
-from ..sources.tables import Tables
+from ..sources.tables import Tables, spread
 from . import fetch, ingest
 
 AS_OF = "2026-01-02 00:00:00"
@@ -350,12 +350,12 @@ def recent_papers(spark, root):
 
 def search_papers(spark, root):
     """Title search by stems or substring, most cited first."""
-    return S.search_papers(_t(spark, root).papers)
+    return S.search_papers(spread(_t(spark, root).papers))
 
 
 def build_title_index(spark, root):
     """Postings of title stems per paper."""
-    return S.build_title_index(_t(spark, root).papers)
+    return S.build_title_index(spread(_t(spark, root).papers))
 
 
 def ai_focus_share(spark, root):

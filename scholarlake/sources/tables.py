@@ -33,11 +33,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if ddl is not None:
         reader = reader.schema(ddl)
     df = reader.parquet(path)
-    if name in SPREAD:
-        want = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < want:
-            df = df.repartition(want)
-    return df
+    return spread(df) if name in SPREAD else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's parallelism when the input has fewer partitions.
+
+    For per-row heavy work (array functions, regular expressions) on an input
+    stored in few row groups; inputs with enough partitions are unchanged."""
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
 
 
 class Tables:
