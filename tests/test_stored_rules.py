@@ -196,3 +196,18 @@ def test_suite_can_stop_a_category_at_its_first_failure(spark):
     assert "dq_missing_title" in names and "dq_missing_publication_info" not in names
     assert "dq_invalid_year" in names and "dq_negative_counts" not in names
     assert len(Q.run_quality_suite(p, pa).collect()) == 16
+
+
+def test_broadcast_threshold_disabled_takes_the_shuffled_path(spark):
+    target = papers(spark, [{"paper_id": "W1", "title": "old"}])
+    inc = papers(spark, [{"paper_id": "W1", "title": "new"}, {"paper_id": "W2", "title": "x"}])
+    inc = M.with_arrival(inc.withColumn("b", F.lit(1)).withColumn("o", F.monotonically_increasing_id()), "b", "o", F.lit(T1))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = M.upsert_papers(target, inc)
+        assert "BroadcastExchange" not in out._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r["paper_id"], r["title"], r["change"]) for r in out.collect()) == [
+            ("W1", "new", "updated"), ("W2", "x", "inserted")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
