@@ -265,7 +265,7 @@ def refresh_author_metrics(spark, root):
     t = _t(spark, root)
     m = AU.refresh_author_metrics(t.authors, t.paper_authors, t.papers)
     path = run_folder(spark, "authors-refreshed")
-    AU.apply_author_metrics(t.authors, m).write.parquet(path)
+    publish.write_table("authors", AU.apply_author_metrics(t.authors, m), path)
     return m
 
 
@@ -283,7 +283,7 @@ def author_h_index(spark, root):
     """Every linked author's h-index; written into a new authors table."""
     t = _t(spark, root)
     h = AU.author_h_index(t.paper_authors, t.papers).persist()
-    AU.fill_h_index(t.authors, h).write.parquet(run_folder(spark, "authors-h-index"))
+    publish.write_table("authors", AU.fill_h_index(t.authors, h), run_folder(spark, "authors-h-index"))
     return h
 
 

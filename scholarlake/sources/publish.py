@@ -37,6 +37,23 @@ def typed(name: str, df: DataFrame, fill_defaults: bool = False) -> DataFrame:
     return out.na.fill(DEFAULTS.get(name, {})) if fill_defaults else out
 
 
+# Sort order inside each written file: row-group statistics on these columns let
+# year and author filters skip data without any extra shuffle.
+CLUSTER_BY = {
+    "papers": ["publication_year", "paper_id"],
+    "authors": ["author_id"],
+    "paper_authors": ["author_id", "paper_id"],
+}
+
+
+def write_table(name: str, df: DataFrame, path: str, fill_defaults: bool = False) -> None:
+    """Write one stored table: typed, clustered within files, never over an existing path."""
+    out = typed(name, df, fill_defaults)
+    if name in CLUSTER_BY:
+        out = out.sortWithinPartitions(*CLUSTER_BY[name])
+    out.write.mode("errorifexists").parquet(path)
+
+
 def new_version() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
@@ -68,7 +85,7 @@ def write_snapshot(tables: dict[str, DataFrame], root: str, reset: bool = False,
     version = new_version()
     spark = next(iter(tables.values())).sparkSession
     for t in TABLES:
-        typed(t, tables[t], fill_defaults).write.mode("errorifexists").parquet(f"{root}/v={version}/{t}")
+        write_table(t, tables[t], f"{root}/v={version}/{t}", fill_defaults)
     (spark.createDataFrame([(version, reset)], "version string, reset boolean")
      .coalesce(1).write.mode("append").json(f"{root}/{COMMITS}"))
     return version
