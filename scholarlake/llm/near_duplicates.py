@@ -10,9 +10,10 @@ in whole parts, and each part's content is a signature.
 2. Signatures that several classes share make buckets.  Large buckets are dealt
    out in pairs of blocks, so no task gets an unbounded group.
 3. Inside a bucket a parity sketch bounds the difference of two sets from
-   below and drops most pairs that only share a passage.  Of the rest, the
-   closest pairs that connect the bucket are checked first, on the full sets;
-   then all others between classes that are not connected yet.
+   below and drops most pairs that only share a passage; a second sketch, as
+   long as the set is large, does the same for long documents.  Of the rest,
+   the closest pairs that connect the bucket are checked first, on the full
+   sets; then all others between classes that are not connected yet.
 4. Components follow from the links that the full sets confirm.
 
 A document without words has an empty set and links with nothing.
@@ -20,7 +21,7 @@ A document without words has an empty set and links with nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ BLOCK = 1000
 BAND_RATIO = 1.5
 FILTER_BITS = 1 << 23
 
-_SHAPES = "doc_id long, n_shingles long, set_key long, sketch binary, signatures array<long>"
+_SHAPES = "doc_id long, n_shingles long, set_key long, sketch binary, wide binary, signatures array<long>"
 
 
 def shingle_sets(texts: W.Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -113,13 +114,21 @@ def part_signatures(key: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
     return sign[order] >> np.uint64(20), owner[order]
 
 
-def parity_sketches(key: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """For each set, the parity of its elements in each of SKETCH_BITS cells; two sets differ in at least as many elements as cells."""
-    n = len(bounds) - 1
-    text = np.repeat(np.arange(n), np.diff(bounds))
-    cell = (W.mixed(key) % np.uint64(SKETCH_BITS)).astype(np.int64)
-    odd = np.bincount(text * SKETCH_BITS + cell, minlength=n * SKETCH_BITS) & 1
-    return np.packbits(odd.reshape(n, SKETCH_BITS).astype(bool), axis=1)
+def parity_sketches(key: np.ndarray, bounds: np.ndarray, bits: np.ndarray) -> list[bytes]:
+    """For each set, the parity of its elements in each of `bits` cells (a power of two, at least 64).
+
+    Two sets differ in at least as many elements as their sketches do in cells.
+    Sketches of different lengths are compared after `folded`."""
+    start = np.concatenate(([0], np.cumsum(bits)))
+    text = np.repeat(np.arange(len(bits)), np.diff(bounds))
+    cell = start[text] + (W.mixed(key) & (bits[text] - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.packbits((np.bincount(cell, minlength=int(start[-1])) & 1).astype(bool))
+    return [odd[s:e].tobytes() for s, e in zip((start[:-1] // 8).tolist(), (start[1:] // 8).tolist())]
+
+
+def folded(sketch: np.ndarray, length: int) -> np.ndarray:
+    """The sketch as if it had been made with fewer cells."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, length), axis=0)
 
 
 def _shapes(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -135,8 +144,10 @@ def _shapes(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     pa.array(np.searchsorted(owner, np.arange(texts.count + 1)).astype(np.int32)), pa.array(sign.astype(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(texts.first, texts.count), pa.array(n), pa.array(whole, mask=n == 0),
-                     pa.array([s.tobytes() for s in parity_sketches(key, bounds)], pa.binary()), lists],
-                    names=["doc_id", "n_shingles", "set_key", "sketch", "signatures"])
+                     pa.array(parity_sketches(key, bounds, np.full(texts.count, SKETCH_BITS)), pa.binary()),
+                     pa.array(parity_sketches(key, bounds, 1 << np.ceil(np.log2(np.maximum(n, 512))).astype(np.int64)),
+                              pa.binary()), lists],
+                    names=["doc_id", "n_shingles", "set_key", "sketch", "wide", "signatures"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(shape, _SHAPES)
 
@@ -218,7 +229,25 @@ def _candidates(members: DataFrame, percent: int, forest: bool) -> DataFrame:
             .mapInArrow(pair, "a long, b long").distinct())
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+def _still_close(pairs: DataFrame, shapes: DataFrame, percent: int) -> DataFrame:
+    """The pairs that the long sketches do not rule out."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            most = most_different(batch.column("n").to_numpy(), percent)
+            keep = []
+            for x, y, m in zip(batch.column("x"), batch.column("y"), most.tolist()):
+                x, y = np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8)
+                length = min(len(x), len(y))
+                keep.append(int(np.bitwise_count(folded(x, length) ^ folded(y, length)).sum()) <= m)
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    wide = shapes.select("doc_id", "n_shingles", "wide").distinct()
+    return (pairs.join(wide.toDF("a", "na", "x"), "a").join(wide.toDF("b", "nb", "y"), "b")
+            .select("a", "b", (F.col("na") + F.col("nb")).alias("n"), "x", "y").mapInArrow(compare, "a long, b long"))
+
+
+def _confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int, store: Callable) -> DataFrame:
     """The pairs (a stored table) whose full sets reach the similarity.
 
     Sets are built again from the texts of the pairs' documents only; a bitmap
@@ -253,8 +282,8 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Da
                 keep.append(100 * common >= percent * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sets = (docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc"), "text")
-            .withColumn("p", place).mapInArrow(build, "doc long, elements binary"))
+    sets = store(docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc"), "text")
+                 .withColumn("p", place).mapInArrow(build, "doc long, elements binary"))
     return (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
             .mapInArrow(check, "a long, b long"))
 
@@ -270,6 +299,10 @@ def link_documents(spark: SparkSession, docs: DataFrame, folder: str, words: int
         df.write.parquet(f"{folder}/{name}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
+    def confirmed(pairs: DataFrame, turn: str) -> DataFrame:
+        close = store(_still_close(pairs, shapes, percent), f"{turn}-close")
+        return store(_confirmed(docs, close, words, percent, lambda sets: store(sets, f"{turn}-sets")), f"{turn}-links")
+
     shapes = store(_shapes(docs, words, percent), "shapes")
     classes = (shapes.where("set_key is not null and doc_id is not null").groupBy("set_key")
                .agg(F.min("doc_id").alias("doc")))
@@ -291,12 +324,11 @@ def link_documents(spark: SparkSession, docs: DataFrame, folder: str, words: int
                .join(distinct.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "sketch").distinct(), "doc"))
 
     first = store(_candidates(members.withColumn("component", F.col("doc")), percent, forest=True), "first-pairs")
-    links = store(_confirmed(docs, first, words, percent), "first-links")
+    links = confirmed(first, "first")
     found = store(connected_components(spark, links, f"{folder}/first-components"), "first-found").toDF("doc", "component")
     joined = members.join(found, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     rest = store(_candidates(joined, percent, forest=False).join(first, ["a", "b"], "left_anti"), "rest-pairs")
-    links = links.union(_confirmed(docs, rest, words, percent))
-    found = connected_components(spark, links, f"{folder}/components").toDF("doc", "component")
+    found = connected_components(spark, links.union(confirmed(rest, "rest")), f"{folder}/components").toDF("doc", "component")
     named = (classes.join(found, "doc", "left")
              .select("set_key", F.coalesce("component", "doc").alias("component_id")))
     return (shapes.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left")
