@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC clock arithmetic, adaptive execution with
 # skew-join splitting, and timestamps without zone as the default.
@@ -58,3 +58,13 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint root for one job run."""
     path = os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """`df` written once to a run folder and read from there.
+
+    For a result that a job reads several times: unlike a cached table it
+    holds no executor memory afterwards, and it survives lost executors."""
+    path = run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
