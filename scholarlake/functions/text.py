@@ -1,9 +1,9 @@
 """Title words for search: tokens, stop words and a light English stemmer.
 
-Spark has no Snowball stemmer, so stems come from a few suffix rules
-(plural, -ed, -ing) applied with regexp_replace.  They approximate full
-English stemming well enough for matching title words and stay entirely
-in JVM expressions; the same rules apply to titles and to query terms.
+Spark has no Snowball stemmer, so stems come from English suffix rules
+applied in turn with regexp_replace: plurals, -ed and -ing with their doubled
+consonants and dropped e, y after a consonant, and a final e.  They stay
+entirely in JVM expressions; the same rules apply to titles and query terms.
 """
 
 from pyspark.sql import Column
@@ -20,13 +20,27 @@ STOP_WORDS = (
     "not only own same so than too very s t can will just don should now"
 ).split()
 
-# Suffix rules, applied in order: (pattern, replacement).
+# Suffix rules, applied in order: (pattern, replacement).  "~" marks a word that has lost -ed or -ing.
 SUFFIX_RULES = (
     (r"sses$", "ss"),
-    (r"ies$", "i"),
-    (r"^(.{2,}[^s])s$", "$1"),
-    (r"eed$", "ee"),
-    (r"^(.*[aeiouy].*?)(ed|ing)$", "$1"),
+    (r"^(.{2,})(ies|ied)$", "$1i"),
+    (r"^(.{2,}[^su])s$", "$1"),
+    (r"^(.*[aeiouy][^aeiouy].*)eed$", "$1ee"),
+    (r"^(.*[aeiouy].*[^e]|.*[aiouy])ed$", "$1~"),
+    (r"^(.*[aeiouy].*)ing$", "$1~"),
+    (r"(at|bl|iz)~$", "$1e"),
+    (r"bb~$", "b"),
+    (r"dd~$", "d"),
+    (r"gg~$", "g"),
+    (r"mm~$", "m"),
+    (r"nn~$", "n"),
+    (r"pp~$", "p"),
+    (r"rr~$", "r"),
+    (r"tt~$", "t"),
+    (r"^([^aeiouy]*[aeiouy][^aeiouywx])~$", "$1e"),
+    (r"~$", ""),
+    (r"^(.+[^aeiouy])y$", "$1i"),
+    (r"^(.{4,})e$", "$1"),
 )
 
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
