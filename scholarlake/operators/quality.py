@@ -8,8 +8,12 @@ statistics, instead of one scan per check.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -230,9 +234,13 @@ CHECKS = {
 }
 
 
-def _stack(counts: DataFrame, names: list[str]) -> DataFrame:
-    pairs = [F.struct(F.lit(n).alias("check_name"), F.col(n).cast("long").alias("failure_count")) for n in names]
-    return counts.select(F.explode(F.array(*pairs)).alias("r")).select("r.*")
+def _measured(counts: Callable[[], DataFrame], names: list[str]) -> dict[str, int | None]:
+    """The one row that `counts` gives, by check name; None for a check that cannot be planned or run."""
+    try:
+        row = counts().select(*names).first()
+        return {n: int(row[n]) for n in names}
+    except (PySparkException, Py4JJavaError):
+        return dict.fromkeys(names)
 
 
 def run_quality_suite(papers: DataFrame, paper_authors: DataFrame, cfg: CheckConfig = DEFAULT_CONFIG,
@@ -241,38 +249,30 @@ def run_quality_suite(papers: DataFrame, paper_authors: DataFrame, cfg: CheckCon
 
     Row-level checks are one pass of count_if over papers with link
     statistics; the group check (DOIs) and the link check (orphans) are
-    their own small aggregates.  A check whose plan cannot be built fails
-    with a NULL count and does not stop the others.  `extra_checks` maps
+    their own small aggregates.  The counts (one number per check) are taken
+    at once, so that a check that cannot run, whether in planning or in
+    execution, fails alone with a NULL count: if the common pass breaks, its
+    checks run one by one.  `extra_checks` maps
     a name to (category, function(papers, paper_authors, cfg) -> failing rows).
     With continue_on_failure=False a category reports its checks only up to
     and including its first failure, as a runner that stops there would."""
     spark = papers.sparkSession
     preds = paper_predicates(cfg)
-    parts = []
-    failed = []
-    try:
-        wl = _with_links(papers, paper_authors)
-        counts = wl.agg(*[F.count_if(_fails(p)).alias(n) for n, p in preds.items()])
-        parts.append(_stack(counts, list(preds)))
-    except Exception:
-        failed += list(preds)
-    for name, fn in (("dq_duplicate_dois", dq_duplicate_dois), ("dq_orphan_links", dq_orphan_links)):
-        try:
-            parts.append(_stack(fn(papers, paper_authors, cfg).agg(F.count(F.lit(1)).alias(name)), [name]))
-        except Exception:
-            failed.append(name)
+
+    def row_level(names: list[str]) -> dict[str, int | None]:
+        return _measured(lambda: _with_links(papers, paper_authors).agg(
+            *[F.count_if(_fails(preds[n])).alias(n) for n in names]), names)
+
+    counts = row_level(list(preds))
+    if None in counts.values():
+        counts = {n: row_level([n])[n] for n in preds}
     categories = dict(CATEGORIES)
+    others = {"dq_duplicate_dois": dq_duplicate_dois, "dq_orphan_links": dq_orphan_links}
     for name, (category, fn) in (extra_checks or {}).items():
-        categories[name] = category
-        try:
-            parts.append(_stack(fn(papers, paper_authors, cfg).agg(F.count(F.lit(1)).alias(name)), [name]))
-        except Exception:
-            failed.append(name)
-    if failed:
-        parts.append(spark.createDataFrame([(n, None) for n in failed], "check_name string, failure_count bigint"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        categories[name], others[name] = category, fn
+    for name, fn in others.items():
+        counts |= _measured(lambda: fn(papers, paper_authors, cfg).agg(F.count(F.lit(1)).alias(name)), [name])
+    out = spark.createDataFrame(list(counts.items()), "check_name string, failure_count bigint")
     cat_map = F.create_map(*[F.lit(x) for kv in categories.items() for x in kv])
     order_map = F.create_map(*[F.lit(x) for i, n in enumerate(categories) for x in (n, i)])
     res = out.select(
@@ -290,16 +290,48 @@ def run_quality_suite(papers: DataFrame, paper_authors: DataFrame, cfg: CheckCon
     return res.orderBy("_pos").drop("_pos")
 
 
-def quality_samples(papers: DataFrame, paper_authors: DataFrame, cfg: CheckConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Up to sample_size failing rows per check, as JSON text; passing checks add nothing."""
+# What makes a failing row telling: rows with the most (or least) of it are shown first.
+_NEWEST_FIRST = {
+    "dq_missing_publication_info": ["created_date"],
+    "dq_papers_without_authors": ["created_date"],
+    "dq_date_year_mismatch": ["year_difference"],
+    "dq_open_access_conflict": ["publication_year"],
+    "dq_missing_first_author": ["publication_year"],
+    "dq_invalid_percentile": ["citation_percentile"],
+    "dq_duplicate_dois": ["paper_count"],
+    "dq_suspicious_citations": ["cited_by_count"],
+    "dq_recently_updated_retracted": ["updated_date"],
+    "dq_orphan_links": ["created_at"],
+    "dq_future_dated": ["publication_date"],
+    "dq_ingested_before_created": ["gap_seconds"],
+}
+_LEAST_FIRST = {
+    "dq_invalid_year": ["publication_year"],
+    "dq_negative_counts": ["cited_by_count", "referenced_works_count"],
+}
+
+
+def sample_quality_failures(papers: DataFrame, paper_authors: DataFrame, cfg: CheckConfig = DEFAULT_CONFIG) -> DataFrame:
+    """check_name, position, record: the first `sample_size` failing records of each check, most telling first.
+
+    Ties go by record.  A null counts as the largest value.  Passing checks add
+    nothing.  Each check is a top-k, so no failing rows are sorted in full."""
     parts = []
     for name, fn in CHECKS.items():
-        rows = fn(papers, paper_authors, cfg).limit(cfg.sample_size)
-        parts.append(rows.select(F.lit(name).alias("check_name"), F.to_json(F.struct("*")).alias("sample")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        rows = fn(papers, paper_authors, cfg)
+        absent = [c for c in _NEWEST_FIRST.get(name, []) if c not in rows.columns]
+        if absent:
+            rows = rows.join(papers.select("paper_id", *absent), "paper_id")
+        record = {"dq_duplicate_dois": F.col("doi"),
+                  "dq_orphan_links": F.concat_ws("/", "paper_id", "author_id")}.get(name, F.col("paper_id"))
+        size = {"year_difference": F.abs}
+        order = [size.get(c, lambda x: x)(F.col(c)).desc_nulls_first() for c in _NEWEST_FIRST.get(name, [])]
+        order += [F.col(c).asc_nulls_last() for c in _LEAST_FIRST.get(name, [])]
+        top = rows.withColumn("record", record).orderBy(*order, "record").limit(cfg.sample_size)
+        # At most `sample_size` rows, so one task can number them.
+        position = F.row_number().over(Window.partitionBy("check_name").orderBy(*order, "record"))
+        parts.append(top.withColumn("check_name", F.lit(name)).select("check_name", position.alias("position"), "record"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def quality_report(results: DataFrame) -> DataFrame:
