@@ -21,7 +21,7 @@ from ..operators import graph as G
 from ..operators import quality as Q
 from ..operators import search as S
 from ..operators import works as W
-from ..session import run_folder
+from ..session import run_folder, stored
 from ..sources import database, publish, sql, staging
 from ..sources.tables import Tables, spread
 from . import fetch, ingest
@@ -118,7 +118,7 @@ def dedup_by_doi(spark, root):
 
 def record_outcomes(spark, root):
     """Outcome of every landed record (stored, duplicate or a rejection); rejects go to a quarantine."""
-    prepared = W.prepare(_t(spark, root).works).persist()
+    prepared = stored(W.prepare(_t(spark, root).works), "prepared")
     ingest.quarantine(prepared).write.parquet(run_folder(spark, "quarantine"))
     return prepared.select("batch_id", "ord", "paper_id", "outcome")
 
@@ -168,7 +168,7 @@ def select_recent_works(spark, root):
 def fetch_recent_ai_works(spark, root):
     """Per landed batch, relevant records of its concept and window, ranked; staged as JSON arrays."""
     t = _t(spark, root)
-    kept = fetch.fetch_recent_ai_works(t.works, t.concepts, t.landings).persist()
+    kept = stored(fetch.fetch_recent_ai_works(t.works, t.concepts, t.landings), "kept")
     staging.write_batches(kept, run_folder(spark, "staged"), ingest.RECORD_FIELDS + ["relevance_score", "in_field"])
     return kept.select("batch_id", "ord", "id", "relevance_score", "in_field", "rank")
 
@@ -182,7 +182,7 @@ def relevance_summary(spark, root):
 def ingest_dry_run(spark, root):
     """The outcome each fetched record would get, without touching stored tables; still stages files."""
     t = _t(spark, root)
-    prepared = ingest.dry_run(t.works, t.concepts, t.landings).persist()
+    prepared = stored(ingest.dry_run(t.works, t.concepts, t.landings), "prepared")
     staging.write_batches(prepared, run_folder(spark, "staged"), ingest.RECORD_FIELDS + ["relevance_score", "in_field"])
     return prepared.select("batch_id", "ord", "paper_id", "outcome")
 
@@ -233,7 +233,7 @@ def import_works_file(spark, root):
     """Import the first landed batch: publish merged tables, report counters and an exit code."""
     t = _t(spark, root)
     b, as_of = ingest.resolve_batch(t.works, t.landings)
-    prepared = W.prepare(t.works.filter(F.col("batch_id") == F.lit(b))).persist()
+    prepared = stored(W.prepare(t.works.filter(F.col("batch_id") == F.lit(b))), "prepared")
     folder = run_folder(spark, "import")
     version = publish.new_version()
     current = {"papers": t.papers, "authors": t.authors, "paper_authors": t.paper_authors}
@@ -282,7 +282,7 @@ def cascade_delete(spark, root):
 def author_h_index(spark, root):
     """Every linked author's h-index; written into a new authors table."""
     t = _t(spark, root)
-    h = AU.author_h_index(t.paper_authors, t.papers).persist()
+    h = stored(AU.author_h_index(t.paper_authors, t.papers), "h-index")
     publish.write_table("authors", AU.fill_h_index(t.authors, h), run_folder(spark, "authors-h-index"))
     return h
 
@@ -494,13 +494,17 @@ dq_ingested_before_created = _check("dq_ingested_before_created")
 def run_quality_suite(spark, root):
     """The sixteen checks with category, pass flag and failure count; failing samples are written."""
     t = _t(spark, root)
-    results = Q.run_quality_suite(t.papers, t.paper_authors, Q.DEFAULT_CONFIG).persist()
-    failing = [r["check_name"] for r in results.filter(~F.col("passed")).select("check_name").collect()]
-    samples = Q.quality_samples(t.papers, t.paper_authors, Q.DEFAULT_CONFIG)
-    samples.filter(F.col("check_name").isin(failing)).write.json(run_folder(spark, "quality-samples"))
+    results = Q.run_quality_suite(t.papers, t.paper_authors, Q.DEFAULT_CONFIG)
+    Q.sample_quality_failures(t.papers, t.paper_authors, Q.DEFAULT_CONFIG).write.json(run_folder(spark, "quality-samples"))
     return results
 
 
+def sample_quality_failures(spark, root):
+    """The first ten failing records of each failed check, in the order that puts the telling ones first."""
+    t = _t(spark, root)
+    return Q.sample_quality_failures(t.papers, t.paper_authors, Q.DEFAULT_CONFIG)
+
+
 def quality_report(spark, root):
     """The check suite summarised per category and overall, with the publishing verdict."""
     t = _t(spark, root)
