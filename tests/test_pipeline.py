@@ -4,6 +4,7 @@ exchange and the stream, on the smallest tables."""
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from scholarlake.operators import works as W
@@ -140,3 +141,22 @@ def test_stream_resumes_over_separately_landed_batches(spark, data_dir, tmp_path
     want = ingest.ingest_prepared(prepared, t.papers, t.authors, t.paper_authors, "rank")["papers"].select(
         "paper_id", "title", "cited_by_count", "ingested_at")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_stream_applies_a_batch_landed_in_several_files(spark, data_dir, tmp_path):
+    t = Tables(spark, _root(data_dir))
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "s3")
+    t.works.repartition(4).write.parquet(landing)
+    stream.start(spark, t, f"{out}/tables", f"{out}/checkpoint", source_path=landing).awaitTermination()
+    got = stream.final_papers(spark, f"{out}/tables", t)
+    want = stream.run_to_completion(spark, t, str(tmp_path / "s4"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    with pytest.raises(ValueError, match="applied already"):
+        stream.BatchApplier(t, f"{out}/tables")(t.works.limit(5), 7)
+
+
+def test_malformed_elements_are_flagged_alone(spark, tmp_path):
+    (tmp_path / "works.json").write_text('[{"id": "W1"}, 42, "abc", null, {"id": "W2", "title": "t"}]')
+    got = staging.read_works(spark, str(tmp_path / "works.json")).orderBy("position").collect()
+    assert [(r["id"], r["parse_error"]) for r in got] == [
+        ("W1", False), (None, True), (None, True), (None, True), ("W2", False)]

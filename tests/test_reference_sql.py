@@ -117,3 +117,8 @@ def test_fetch_matches_reference(spark, data_dir, name, scale):
     want = rows_of_duck(duck(root), FETCH_CASES[name])
     extra, missing = multiset_diff(got, want)
     assert not extra and not missing, f"{name}: {len(extra)} unexpected, {len(missing)} missing; e.g. {extra[:3]} vs {missing[:3]}"
+
+
+@pytest.mark.parametrize("name", ["filter_relevant", "fetch_recent_ai_works", "ingest_dry_run", "ingest_stream"])
+def test_ranked_jobs_match_reference_on_many_partitions(spark, data_dir, name):
+    test_fetch_matches_reference(spark, data_dir, name, "sf0.1")

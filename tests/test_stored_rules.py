@@ -8,6 +8,7 @@ from collections import Counter
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from scholarlake.functions.text import stem
 from scholarlake.operators import analytics as AN
 from scholarlake.operators import authors as AU
 from scholarlake.operators import graph as G
@@ -127,6 +128,36 @@ def test_number_rows_equals_window_with_a_hot_group(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_number_rows_keeps_wide_rows_of_large_partitions(spark):
+    df = spark.range(200_000).select((F.col("id") % 3).alias("g"), F.xxhash64("id").alias("s"), F.col("id").alias("o"),
+                                     F.sha2(F.col("id").cast("string"), 512).alias("wide"))
+    got = number_rows(df, "g", [F.col("s").desc(), F.col("o").asc()], num_partitions=13)
+    seen = got.groupBy("g").agg(F.count("wide").alias("n"), F.countDistinct("rank").alias("d"), F.max("rank").alias("m"))
+    assert sorted(map(tuple, seen.collect())) == [(0, 66667, 66667, 66667), (1, 66667, 66667, 66667), (2, 66666, 66666, 66666)]
+
+
+def test_word_forms_share_a_stem(spark):
+    forms = [("study", "studies"), ("run", "running"), ("image", "imaging"), ("technology", "technologies"),
+             ("code", "coding"), ("use", "used"), ("network", "networks"), ("plan", "planned")]
+    df = spark.createDataFrame(forms, "a string, b string")
+    assert df.where(stem(F.col("a")) != stem(F.col("b"))).collect() == []
+    p = papers(spark, [{"paper_id": "P1", "title": "Imaging studies"}])
+    assert S.search_papers(p, "image study").count() == 1
+
+
+def test_a_broken_check_leaves_the_others(spark):
+    p = papers(spark, [{"paper_id": "P1", "title": "a", "publication_year": 1800}]).drop("oa_status")
+    res = {r["check_name"]: r["failure_count"] for r in Q.run_quality_suite(p, links(spark, [])).collect()}
+    assert len(res) == 16 and res["dq_open_access_conflict"] is None and res["dq_invalid_year"] == 1
+    assert [n for n, c in res.items() if c is None] == ["dq_open_access_conflict"]
+
+
+def test_failure_samples_show_the_telling_rows_first(spark):
+    p = papers(spark, [{"paper_id": f"P{i:02}", "title": "a", "cited_by_count": 100_001 + i} for i in range(12)])
+    got = Q.sample_quality_failures(p, links(spark, [])).where("check_name = 'dq_suspicious_citations'")
+    assert [tuple(r)[1:] for r in got.orderBy("position").collect()] == [(i + 1, f"P{11 - i:02}") for i in range(10)]
+
+
 def test_coauthor_blocks_equal_brute_force(spark):
     rnd = random.Random(3)
     rows = [("BIG", f"A{i}") for i in range(150)]
