@@ -9,11 +9,11 @@ in whole parts, and each part's content is a signature.
 1. Documents with equal sets form one class; only classes are compared.
 2. Signatures that several classes share make buckets.  Large buckets are dealt
    out in pairs of blocks, so no task gets an unbounded group.
-3. Inside a bucket a parity sketch bounds the difference of two sets from
-   below and drops most pairs that only share a passage; a second sketch, as
-   long as the set is large, does the same for long documents.  Of the rest,
-   the closest pairs that connect the bucket are checked first, on the full
-   sets; then all others between classes that are not connected yet.
+3. Inside a bucket parity sketches, longer for larger sets, bound the
+   difference of two sets from below and drop most pairs that only share a
+   passage.  Of the rest, the closest pairs that connect the bucket are checked
+   first, on the full sets; then all others between classes that are not
+   connected yet.
 4. Components follow from the links that the full sets confirm.
 
 A document without words has an empty set and links with nothing.
@@ -31,12 +31,12 @@ from pyspark.sql import functions as F
 from . import words as W
 from .components import connected_components
 
-SKETCH_BITS = 1024
+LEAST_SKETCH_BITS = 1024
 BLOCK = 1000
 BAND_RATIO = 1.5
 FILTER_BITS = 1 << 23
 
-_SHAPES = "doc_id long, n_shingles long, set_key long, sketch binary, wide binary, signatures array<long>"
+_SHAPES = "doc_id long, n_shingles long, set_key long, sketch binary, signatures array<long>"
 
 
 def shingle_sets(texts: W.Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -114,6 +114,11 @@ def part_signatures(key: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
     return sign[order] >> np.uint64(20), owner[order]
 
 
+def sketch_bits(n: np.ndarray) -> np.ndarray:
+    """Sketch lengths that tell unrelated sets apart: at least half the set's size, a power of two."""
+    return 1 << np.ceil(np.log2(np.maximum(n / 2, LEAST_SKETCH_BITS))).astype(np.int64)
+
+
 def parity_sketches(key: np.ndarray, bounds: np.ndarray, bits: np.ndarray) -> list[bytes]:
     """For each set, the parity of its elements in each of `bits` cells (a power of two, at least 64).
 
@@ -126,9 +131,27 @@ def parity_sketches(key: np.ndarray, bounds: np.ndarray, bits: np.ndarray) -> li
     return [odd[s:e].tobytes() for s, e in zip((start[:-1] // 8).tolist(), (start[1:] // 8).tolist())]
 
 
-def folded(sketch: np.ndarray, length: int) -> np.ndarray:
-    """The sketch as if it had been made with fewer cells."""
-    return np.bitwise_xor.reduce(sketch.reshape(-1, length), axis=0)
+class Sketches:
+    """Sketches of different lengths; a longer one is folded to the other's length before they are compared."""
+
+    def __init__(self, sketches: list[bytes]):
+        self.length = np.array(list(map(len, sketches)), np.int64)
+        self.levels = {}
+        for level in np.unique(self.length).tolist():
+            rows = np.flatnonzero(self.length >= level)
+            place = np.zeros(len(sketches), np.int64)
+            place[rows] = np.arange(len(rows))
+            self.levels[level] = place, np.stack([
+                np.bitwise_xor.reduce(np.frombuffer(sketches[i], np.uint64).reshape(-1, level // 8), axis=0) for i in rows])
+
+    def differences(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """For each pair of rows, a lower bound of the number of elements in one set alone."""
+        out, common = np.zeros(len(a), np.int64), np.minimum(self.length[a], self.length[b])
+        for level, (place, bits) in self.levels.items():
+            use = np.flatnonzero(common == level)
+            for part in np.array_split(use, -(-len(use) * level // (1 << 24))) if len(use) else []:
+                out[part] = np.bitwise_count(bits[place[a[part]]] ^ bits[place[b[part]]]).sum(1, dtype=np.int64)
+        return out
 
 
 def _shapes(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -144,10 +167,8 @@ def _shapes(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     pa.array(np.searchsorted(owner, np.arange(texts.count + 1)).astype(np.int32)), pa.array(sign.astype(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(texts.first, texts.count), pa.array(n), pa.array(whole, mask=n == 0),
-                     pa.array(parity_sketches(key, bounds, np.full(texts.count, SKETCH_BITS)), pa.binary()),
-                     pa.array(parity_sketches(key, bounds, 1 << np.ceil(np.log2(np.maximum(n, 512))).astype(np.int64)),
-                              pa.binary()), lists],
-                    names=["doc_id", "n_shingles", "set_key", "sketch", "wide", "signatures"])
+                     pa.array(parity_sketches(key, bounds, sketch_bits(n)), pa.binary()), lists],
+                    names=["doc_id", "n_shingles", "set_key", "sketch", "signatures"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(shape, _SHAPES)
 
@@ -169,10 +190,6 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(rest)
 
 
-def _lower_bounds(sketch: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(sketch[a] ^ sketch[b]).sum(1, dtype=np.int64)
-
-
 def close_pairs(table: pa.Table, percent: int, forest: bool) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of rows of one group that may link and belong to different components.
 
@@ -180,7 +197,7 @@ def close_pairs(table: pa.Table, percent: int, forest: bool) -> tuple[np.ndarray
     group = np.cumsum(np.diff(table["signature"].to_numpy(), prepend=-1).astype(bool)
                       | np.diff(table["blocks"].to_numpy(), prepend=-1).astype(bool))
     component, n = table["component"].to_numpy(), table["n"].to_numpy()
-    sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(n), -1)
+    sketches = Sketches(table["sketch"].to_pylist())
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
     gap = 1
     while gap < len(n):
@@ -192,7 +209,7 @@ def close_pairs(table: pa.Table, percent: int, forest: bool) -> tuple[np.ndarray
         most = most_different(n[a] + n[b], percent)
         near = abs(n[a] - n[b]) <= most
         a, b, most = a[near], b[near], most[near]
-        distance = _lower_bounds(sketch, a, b)
+        distance = sketches.differences(a, b)
         near = distance <= most
         found.append((a[near] * (1 << 32) + b[near], distance[near]))
         gap += 1
@@ -229,24 +246,6 @@ def _candidates(members: DataFrame, percent: int, forest: bool) -> DataFrame:
             .mapInArrow(pair, "a long, b long").distinct())
 
 
-def _still_close(pairs: DataFrame, shapes: DataFrame, percent: int) -> DataFrame:
-    """The pairs that the long sketches do not rule out."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            most = most_different(batch.column("n").to_numpy(), percent)
-            keep = []
-            for x, y, m in zip(batch.column("x"), batch.column("y"), most.tolist()):
-                x, y = np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8)
-                length = min(len(x), len(y))
-                keep.append(int(np.bitwise_count(folded(x, length) ^ folded(y, length)).sum()) <= m)
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    wide = shapes.select("doc_id", "n_shingles", "wide").distinct()
-    return (pairs.join(wide.toDF("a", "na", "x"), "a").join(wide.toDF("b", "nb", "y"), "b")
-            .select("a", "b", (F.col("na") + F.col("nb")).alias("n"), "x", "y").mapInArrow(compare, "a long, b long"))
-
-
 def _confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int, store: Callable) -> DataFrame:
     """The pairs (a stored table) whose full sets reach the similarity.
 
@@ -300,8 +299,7 @@ def link_documents(spark: SparkSession, docs: DataFrame, folder: str, words: int
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     def confirmed(pairs: DataFrame, turn: str) -> DataFrame:
-        close = store(_still_close(pairs, shapes, percent), f"{turn}-close")
-        return store(_confirmed(docs, close, words, percent, lambda sets: store(sets, f"{turn}-sets")), f"{turn}-links")
+        return store(_confirmed(docs, pairs, words, percent, lambda sets: store(sets, f"{turn}-sets")), f"{turn}-links")
 
     shapes = store(_shapes(docs, words, percent), "shapes")
     classes = (shapes.where("set_key is not null and doc_id is not null").groupBy("set_key")
