@@ -151,22 +151,6 @@ SELECT p.paper_id, p.title, p.publication_year, p.journal_name, p.cited_by_count
 FROM paper_authors l JOIN papers p ON p.paper_id = l.paper_id WHERE l.author_id = 'A5900000000'
 """
 
-COAUTHORS_SQL = """
-SELECT a.display_name, CAST(count(*) AS BIGINT) AS collaboration_count
-FROM paper_authors me
-JOIN paper_authors o ON o.paper_id = me.paper_id AND o.author_id <> me.author_id
-JOIN authors a ON a.author_id = o.author_id
-WHERE me.author_id = 'A5900000000'
-GROUP BY a.display_name ORDER BY collaboration_count DESC, a.display_name ASC LIMIT 20
-"""
-
-FIRST_AUTHOR_PAPERS_SQL = """
-SELECT p.paper_id, a.author_id, p.title, a.display_name AS first_author, p.journal_name, p.publication_year, p.cited_by_count
-FROM papers p JOIN paper_authors l ON l.paper_id = p.paper_id AND l.author_position = 'first'
-JOIN authors a ON a.author_id = l.author_id
-ORDER BY p.cited_by_count DESC NULLS FIRST, p.paper_id ASC, a.author_id ASC LIMIT 20
-"""
-
 INTERNATIONAL_AUTHORS_SQL = """
 WITH c AS (SELECT author_id, unnest(countries) AS country FROM paper_authors),
 n AS (SELECT author_id, count(DISTINCT country) AS distinct_countries FROM c WHERE country IS NOT NULL GROUP BY author_id)
@@ -175,13 +159,6 @@ FROM n JOIN authors a ON a.author_id = n.author_id WHERE n.distinct_countries >
 ORDER BY distinct_countries DESC, a.author_id ASC LIMIT 20
 """
 
-TOP_CORRESPONDING_AUTHORS_SQL = """
-SELECT a.author_id, a.display_name, CAST(count(*) AS BIGINT) AS corresponding_papers, a.total_papers
-FROM paper_authors l JOIN authors a ON a.author_id = l.author_id WHERE l.is_corresponding
-GROUP BY a.author_id, a.display_name, a.total_papers
-ORDER BY corresponding_papers DESC, a.author_id ASC LIMIT 20
-"""
-
 AFFILIATION_LOOKUP_SQL = """
 SELECT paper_id, author_id, countries, institution_ids FROM paper_authors
 WHERE coalesce(list_has_any(countries, ['DE', 'JP']), false)

@@ -49,11 +49,6 @@ def _nonempty(x: Column) -> Column:
     return x.isNotNull() & (x != "")
 
 
-def _none_like(arr: Column) -> Column:
-    """An empty array of the same element type."""
-    return F.filter(arr, lambda x: F.lit(False))
-
-
 # --- identifiers -----------------------------------------------------------
 
 def with_identifiers(works: DataFrame) -> DataFrame:
@@ -177,16 +172,19 @@ def with_repair(works: DataFrame) -> DataFrame:
 
 
 def dedup_authors(arr: Column, last: bool) -> Column:
-    """One element per author_id: the first (or last) occurrence, without a shuffle.
+    """One element per author_id: the first (or last) occurrence, in author_id order, without a shuffle.
+
+    Sorting the record's own array by author and place puts repeats side by
+    side, so a paper with thousands of authors stays cheap and no exploded
+    rows cross the network."""
+    ranked = F.sort_array(F.transform(arr, lambda x: F.struct(
+        x["author_id"].alias("id"), (-x["seq"] if last else x["seq"]).alias("at"), x.alias("author"))))
+
+    def leaders(s):
+        return F.filter(s, lambda x, i: ~F.get(s, i - 1)["id"].eqNullSafe(x["id"]))
 
-    A fold over the record's own array, so the work is per row and bounded by
-    its author count; no exploded rows cross the network."""
-    src = F.reverse(arr) if last else arr
-    folded = F.aggregate(
-        src, _none_like(arr),
-        lambda acc, x: F.when(F.exists(acc, lambda y: y["author_id"] == x["author_id"]), acc)
-        .otherwise(F.concat(acc, F.array(x))))
-    return F.reverse(folded) if last else folded
+    # Passed through a lambda, the sorted array is built once and not again for every element.
+    return F.transform(F.flatten(F.transform(F.array(ranked), leaders)), lambda x: x["author"])
 
 
 # --- relevance -------------------------------------------------------------
@@ -264,11 +262,13 @@ def with_doi_duplicates(works: DataFrame, order_col: str = "ord", group_col: str
     """`duplicate`: a later record of the same batch and DOI key; first arrival wins.
 
     Records without an id claim nothing; records without a key never clash.
-    The first arrival per key is a partial aggregate (one row per key and map
-    task even for a hot DOI), joined back on the key; keyless rows get a
-    unique join key so they do not pile up in one partition."""
+    The first arrival per repeated key is a partial aggregate (one row per key
+    and map task even for a hot DOI), joined back on the key; keyless rows get
+    a unique join key so they do not pile up in one partition."""
     claims = works.filter(F.col("paper_id").isNotNull() & F.col("doi_key").isNotNull())
-    first = claims.groupBy(group_col, "doi_key").agg(F.min(order_col).alias("_first_arrival"))
+    first = (claims.groupBy(group_col, "doi_key")
+             .agg(F.min(order_col).alias("_first_arrival"), F.count(F.lit(1)).alias("_claims"))
+             .where("_claims > 1").drop("_claims"))
     key = F.when(F.col("paper_id").isNotNull(), F.col("doi_key"))
     probe = works.withColumn("_dk", F.coalesce(key, F.concat(F.lit("\u0000"), F.col(order_col).cast("string"))))
     joined = probe.join(first.withColumnRenamed("doi_key", "_dk"), [group_col, "_dk"], "left")
@@ -297,8 +297,11 @@ def with_outcome(works: DataFrame) -> DataFrame:
 
 def prepare(works: DataFrame, cap: int = DEFAULT_CAP, order_col: str = "ord",
             rules: rel.RelevanceRules = rel.DEFAULT_RULES) -> DataFrame:
-    """All cleaning stages and the record outcome, one row per landed record."""
+    """All cleaning stages and the record outcome, one row per landed record.
+
+    Duplicates are found first, so that only raw columns cross the network."""
     df = with_identifiers(works)
+    df = with_doi_duplicates(df, order_col)
     df = with_dates(df)
     df = with_counts(df, cap)
     df = with_top_concepts(df)
@@ -307,7 +310,6 @@ def prepare(works: DataFrame, cap: int = DEFAULT_CAP, order_col: str = "ord",
     df = with_repair(df)
     df = with_constraint_reasons(df)
     df = with_stored_flag(df, rules)
-    df = with_doi_duplicates(df, order_col)
     return with_outcome(df)
 
 

@@ -29,10 +29,7 @@ CASES = {
     "prolific_authors": documented.PROLIFIC_AUTHORS_SQL,
     "most_cited_authors": documented.MOST_CITED_AUTHORS_SQL,
     "papers_by_author": documented.PAPERS_BY_AUTHOR_SQL,
-    "coauthors": documented.COAUTHORS_SQL,
-    "first_author_papers": documented.FIRST_AUTHOR_PAPERS_SQL,
     "international_authors": documented.INTERNATIONAL_AUTHORS_SQL,
-    "top_corresponding_authors": documented.TOP_CORRESPONDING_AUTHORS_SQL,
     "affiliation_lookup": documented.AFFILIATION_LOOKUP_SQL,
     "refresh_author_metrics": authors.REFRESH_AUTHOR_METRICS_SQL,
     "author_h_index": authors.AUTHOR_H_INDEX_SQL,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from scholarlake.functions.text import stem
 from scholarlake.operators import analytics as AN
 from scholarlake.operators import authors as AU
+from scholarlake.operators import documented as D
 from scholarlake.operators import graph as G
 from scholarlake.operators import merge as M
 from scholarlake.operators import quality as Q
@@ -215,9 +216,13 @@ def test_broadcast_and_shuffled_merges_agree(spark, data_dir):
     p_in, a_in, l_in = ingest.stored_inputs(prepared, F.lit(T1))
     for target, inc, policy in ((t.papers, p_in, M.PAPERS_POLICY), (t.authors, a_in, M.AUTHORS_POLICY),
                                 (t.paper_authors, l_in, M.LINKS_POLICY)):
-        a = M.merge(target, inc, policy)
-        b = M.merge(target, inc, policy, broadcast_rows=None)
-        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+        broadcast = Counter(map(str, M.merge(target, inc, policy).collect()))
+        before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            assert Counter(map(str, M.merge(target, inc, policy).collect())) == broadcast
+        finally:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 def test_suite_can_stop_a_category_at_its_first_failure(spark):
@@ -242,3 +247,23 @@ def test_broadcast_threshold_disabled_takes_the_shuffled_path(spark):
             ("W1", "new", "updated"), ("W2", "x", "inserted")]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_first_corresponding_and_co_authors(spark):
+    a = authors(spark, [{"author_id": "A1", "display_name": "Ada", "total_papers": 2},
+                        {"author_id": "A2", "display_name": "Bo", "total_papers": 2},
+                        {"author_id": "A3", "display_name": "Cy", "total_papers": 2}])
+    p = papers(spark, [{"paper_id": "P1", "title": "x", "cited_by_count": 5}, {"paper_id": "P2", "title": "y"},
+                       {"paper_id": "P3", "title": "z", "cited_by_count": 9}])
+    pa = links(spark, [
+        {"paper_id": "P1", "author_id": "A1", "author_position": "first", "is_corresponding": True},
+        {"paper_id": "P1", "author_id": "A2", "author_position": "last", "is_corresponding": False},
+        {"paper_id": "P2", "author_id": "A2", "author_position": "first"},
+        {"paper_id": "P2", "author_id": "A1", "author_position": "middle", "is_corresponding": True},
+        {"paper_id": "P2", "author_id": "A3", "author_position": "last"},
+        {"paper_id": "P3", "author_id": "A3", "author_position": "first", "is_corresponding": True}])
+    assert [tuple(r) for r in D.coauthors(pa, a, "A1").collect()] == [("Bo", 2), ("Cy", 1)]
+    assert [(r["paper_id"], r["first_author"]) for r in D.first_author_papers(p, pa, a).collect()] == [
+        ("P2", "Bo"), ("P3", "Cy"), ("P1", "Ada")]
+    assert [(r["author_id"], r["corresponding_papers"]) for r in D.top_corresponding_authors(pa, a).collect()] == [
+        ("A1", 2), ("A3", 1)]

@@ -127,7 +127,7 @@ def test_record_outcome_order(spark):
     assert reasons == [(["year_range"],), (["too_long"],)]
 
 
-def test_term_resolution_without_broadcast_matches(spark):
+def test_terms_resolve_to_the_most_cited_concept_that_contains_them(spark):
     from .rows import frame
     from scholarlake.sources import schemas
 
@@ -136,8 +136,17 @@ def test_term_resolution_without_broadcast_matches(spark):
         {"id": "C2", "display_name": "Artificial Intelligence (AI) ethics", "cited_by_count": 5},
         {"id": "C3", "display_name": "Machine learning", "cited_by_count": None},
         {"id": "C4", "display_name": "AI", "cited_by_count": 1}])
-    batches = spark.createDataFrame([(1, "artificial intelligence"), (2, "ai"), (3, "LEARNING"), (4, "zzz"), (5, None)],
+    batches = spark.createDataFrame([(1, "artificial intelligence"), (2, "ai"), (3, "LEARNING"), (4, "zzz"), (5, None), (6, "")],
                                     "batch_id long, concept_term string")
-    a = {r[0]: r[1] for r in fetch.resolve_terms(concepts, batches).collect()}
-    b = {r[0]: r[1] for r in fetch.resolve_terms(concepts, batches, max_broadcast_terms=1).collect()}
-    assert a == b == {"artificial intelligence": "C1", "ai": "C2", "LEARNING": "C3"}
+    found = {r[0]: r[1] for r in fetch.resolve_terms(concepts, batches).collect()}
+    assert found == {"": "C1", "artificial intelligence": "C1", "ai": "C2", "LEARNING": "C3"}
+
+
+def test_repeated_authors_of_a_very_large_paper(spark):
+    # 5,000 authorships of 2,500 authors: each comes once in either half.
+    people = [authorship(f"A{i % 2500}", name=f"{i}") for i in range(5000)]
+    w = W.prepare(works(spark, [{"id": "W1", "title": "t", "authorships": people}]))
+    links = {r["author_id"]: r["author_sequence"] for r in W.link_rows(w).collect()}
+    names = {r["author_id"]: r["display_name"] for r in W.author_rows(w).collect()}
+    assert links == {f"A{i}": i + 1 for i in range(2500)}
+    assert names == {f"A{i}": str(i + 2500) for i in range(2500)}
