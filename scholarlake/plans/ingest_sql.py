@@ -97,7 +97,3 @@ SELECT CAST(count(*) AS BIGINT) AS processed,
        CAST(count(*) FILTER (WHERE outcome = 'stored' AND n_ref_capped) AS BIGINT) AS references_capped
 FROM oc
 """
-
-
-IMPORT_WORKS_FILE_SQL = ("SELECT *, CASE WHEN failed > 0 THEN 1 ELSE 0 END AS exit_code FROM ("
-                         + IMPORT_STATS_SQL + ")")

@@ -230,16 +230,27 @@ def import_stats(spark, root):
 
 
 def import_works_file(spark, root):
-    """Import the first landed batch: publish merged tables, report counters and an exit code."""
+    """Import the first landed file: publish merged tables, report counters and an exit code.
+
+    Array elements that are no records count as processed and failed; a file
+    that is no JSON array counts as one such element."""
     t = _t(spark, root)
-    b, as_of = ingest.resolve_batch(t.works, t.landings)
-    prepared = stored(W.prepare(t.works.filter(F.col("batch_id") == F.lit(b))), "prepared")
+    files = t.read("landed_files")
+    file_id, as_of = files.select("file_id", "as_of").orderBy("file_id").first() or (None, None)
+    records = stored(staging.parse_works(files.filter(F.col("file_id") == F.lit(file_id)).select(
+        F.col("file_name").alias("file"), F.col("content").alias("value"))), "records")
+    malformed = records.filter("parse_error").count()
+    works = records.filter("not parse_error").withColumns(
+        {"batch_id": F.lit(file_id).cast("long"), "ord": F.col("position")})
+    prepared = stored(W.prepare(works), "prepared")
     folder = run_folder(spark, "import")
     version = publish.new_version()
     current = {"papers": t.papers, "authors": t.authors, "paper_authors": t.paper_authors}
     ingest.write_ingested(prepared, current, f"{folder}/v={version}", "ord", as_of=as_of_literal(as_of))
     ingest.commit(spark, folder, version)
     stats = ingest.import_stats(t.works, t.landings, t.papers, t.authors, t.paper_authors, prepared=prepared)
+    stats = stats.withColumns({"processed": F.col("processed") + malformed, "failed": F.col("failed") + malformed,
+                               "malformed": F.lit(malformed).cast("long")})
     return stats.withColumn("exit_code", F.when(F.col("failed") > 0, 1).otherwise(0))
 
 

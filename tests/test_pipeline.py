@@ -1,6 +1,7 @@
 """Whole jobs: staging round trip, the quality gate, publishing, the database
 exchange and the stream, on the smallest tables."""
 
+import datetime as dt
 import json
 import os
 
@@ -160,3 +161,25 @@ def test_malformed_elements_are_flagged_alone(spark, tmp_path):
     got = staging.read_works(spark, str(tmp_path / "works.json")).orderBy("position").collect()
     assert [(r["id"], r["parse_error"]) for r in got] == [
         ("W1", False), (None, True), (None, True), (None, True), ("W2", False)]
+
+
+def test_landed_file_is_imported_around_its_bad_elements(spark, data_dir, tmp_path):
+    # A made-up file: one good record with a bare keyword, one without an id, and two elements that are no records.
+    text = """[{"id": "https://example.org/W1", "title": "t", "keywords": ["Robots", {"display_name": "Maps", "score": 0.5}],
+        "authorships": [{"author": {"id": "https://example.org/A1"}}]}, 42, {"title": "no id"}, null]"""
+    source = Tables(spark, _root(data_dir))
+    for name in ("works", "landings", "papers", "authors", "paper_authors"):
+        source.read(name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    files = [(1, "a.json", dt.datetime(2026, 1, 5), text), (2, "b.json", dt.datetime(2026, 1, 6), "[]")]
+    spark.createDataFrame(files, "file_id long, file_name string, as_of timestamp_ntz, content string").write.parquet(
+        str(tmp_path / "landed_files.parquet"))
+    r = jobs.import_works_file(spark, str(tmp_path)).first()
+    assert (r["processed"], r["papers_inserted"], r["failed"], r["malformed"], r["missing_id"], r["exit_code"]) == (
+        4, 1, 3, 2, 1, 1)
+
+
+def test_texts_that_are_no_arrays_count_as_one_failure(spark):
+    texts = [("cut", '[{"id": "W1"}, {"id'), ("none", None), ("empty", "[]"), ("words", '[{"keywords": ["x", {"display_name": "y", "score": 1}]}]')]
+    got = staging.parse_works(spark.createDataFrame(texts, "file string, value string")).collect()
+    assert sorted((r["file"], r["parse_error"]) for r in got) == [("cut", True), ("none", True), ("words", False)]
+    assert [tuple(k) for r in got if r["file"] == "words" for k in r["keywords"]] == [("x", None), ("y", 1.0)]

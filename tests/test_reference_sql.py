@@ -99,7 +99,6 @@ FETCH_CASES = {
     "upsert_authors": ingest_sql.UPSERT_AUTHORS_SQL,
     "upsert_paper_authors": ingest_sql.UPSERT_PAPER_AUTHORS_SQL,
     "import_stats": ingest_sql.IMPORT_STATS_SQL,
-    "import_works_file": ingest_sql.IMPORT_WORKS_FILE_SQL,
     "ingest_stream": fetch_sql.INGEST_STREAM_SQL,
     "publish_tables": publish.PUBLISH_TABLES_SQL,
     "database_roundtrip": database.DATABASE_ROUNDTRIP_SQL,
