@@ -1,16 +1,14 @@
 """Finds benchmark items inside documents, also with a few words changed.
 
 Items and texts are compared as sequences of words (letters and digits, without
-case), and an item is found where the edit distance is at most a fifth of its
-length.  Windows as long as the item start at every word of every text:
-
-1. An item that survives with so few edits leaves many of its word pairs whole;
-   windows with too few pairs from the benchmark cannot match and are left out.
-2. A random walk (CGK) turns a window into a sequence whose Hamming distance
-   follows the edit distance: at each step it writes down the current word, and
-   a random bit of that word and step decides whether to move on.  Agreeing in
-   a few sampled steps makes a window and an item candidates; repeated walks
-   reach the wanted recall.
+case), and an item is found wherever the edit distance is at most a fifth of its
+length.  No such place is missed:
+
+1. An item is cut into one piece more than it may have edits, so a place within
+   the limit holds at least one piece unchanged.  Texts are searched for the
+   pieces; each one found says where the item would lie.
+2. Places with too few of the benchmark's word pairs, or of the item's words, to
+   be within the limit are left out.
 3. The exact edit distance decides.
 
 The benchmark is a query set: it is taken in blocks of bounded size, each one
@@ -35,8 +33,8 @@ LEAST_WORDS = 5
 EDIT_SHARE = 0.2
 BLOCK_WORDS = 2_000_000
 SLICE_BYTES = 4 << 20  # each slice costs some hundred numpy calls, so take few
-WALKS = 12
-SAMPLES = 2
+HITS = 1 << 20  # pieces found that are looked at together
+CELLS = 1 << 18  # words compared together
 
 _IN_WORD = np.zeros(256, bool)
 _IN_WORD[list(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")] = True
@@ -57,13 +55,12 @@ def matching_words(texts: W.Texts) -> tuple[np.ndarray, np.ndarray]:
     return W.span_keys(texts.data, start, end, lower=True), np.searchsorted(start, texts.bounds)
 
 
-def _pairs(key: np.ndarray) -> np.ndarray:
-    return W.mixed(key[:-1] * np.uint64(0x9E3779B97F4A7C15) + key[1:])
-
-
-def _fresh(pairs: np.ndarray) -> np.ndarray:
-    """Whether each pair differs from the one before it: one word said many times counts once."""
-    return np.diff(pairs, prepend=~pairs[:1]) != 0
+def _runs(key: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the `length` words from each start."""
+    out = key[start]
+    for i in range(1, length):
+        out = W.mixed(out * np.uint64(0x9E3779B97F4A7C15) + key[start + i])
+    return out
 
 
 def _held(values: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -72,16 +69,18 @@ def _held(values: np.ndarray, table: np.ndarray) -> np.ndarray:
     return table[np.minimum(at, len(table) - 1)] == values
 
 
-class LengthClass(NamedTuple):
-    """Items of nearly equal length, with the signatures of their walks."""
+def _count_up(many: np.ndarray) -> np.ndarray:
+    """0, 1, ... up to each count."""
+    return np.arange(int(many.sum())) - np.repeat(np.cumsum(many) - many, many)
 
-    items: np.ndarray
-    least: int  # words of the shortest
-    edits: int  # allowed for the longest
-    needed: int  # distinct neighbouring pairs that a window must share with the benchmark
-    steps: np.ndarray  # sampled steps by walk
-    signatures: list[np.ndarray]  # by walk, sorted
-    owners: list[np.ndarray]
+
+class Pieces(NamedTuple):
+    """Pieces of equal length, sorted by hash: the item of each, and where in it the piece starts."""
+
+    length: int
+    key: np.ndarray
+    item: np.ndarray
+    offset: np.ndarray
 
 
 class ItemBlock:
@@ -96,94 +95,110 @@ class ItemBlock:
         self.ids = [ids[i] for i in long]
         self.size = np.array([len(found[i]) for i in long], np.int64)
         self.edits = (EDIT_SHARE * self.size).astype(np.int64)
-        self.words = np.zeros((len(long), int(self.size.max(initial=0))), np.uint64)
-        for row, i in zip(self.words, long):
-            row[:len(found[i])] = found[i]
-        self.pairs = np.unique(np.concatenate([_pairs(found[i]) for i in long] or [np.zeros(0, np.uint64)]))
-        # A tenth more words at most within a class.
-        level = np.floor(np.log(np.maximum(self.size, 1)) / np.log(1.1)).astype(np.int64)
-        self.classes = [self._class(np.flatnonzero(level == k)) for k in np.unique(level)]
-
-    def _class(self, items: np.ndarray) -> LengthClass:
-        least, edits = int(self.size[items].min()), int(self.edits[items].max())
-        rng = np.random.default_rng(least)
-        # After 2n steps a walk has passed n words on average; stay where every item of the class still has words.
-        steps = np.stack([rng.choice(max(SAMPLES, 2 * (least - edits) - 4), SAMPLES, replace=False) for _ in range(WALKS)])
-        flat = self.words[items].ravel()
-        start = np.arange(len(items)) * self.words.shape[1]
-        signatures = walk_signatures(flat, start, start + self.size[items], steps)
-        order = [np.argsort(s, kind="stable") for s in signatures]
-        # The window's first words: all but `edits` of them are the item's, and each edit breaks two pairs at most.
-        stutter = max(int((~_fresh(_pairs(self.words[i, :self.size[i]]))).sum()) for i in items)
-        return LengthClass(items, least, edits, max(1, least - 3 * edits - 1 - stutter), steps, [s[o] for s, o in zip(signatures, order)], [items[o] for o in order])
-
-
-def walk_signatures(key: np.ndarray, start: np.ndarray, end: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """By walk and start: a hash of the words that the walk meets at its sampled steps; zeros follow the end."""
-    at, out = np.tile(start, (len(steps), 1)), np.zeros((len(steps), len(start)), np.uint64)
-    walk = np.arange(len(steps), dtype=np.uint64)[:, None] * np.uint64(1000) + np.uint64(1)
-    for step in range(int(steps.max()) + 1):
-        word = np.where(at < end, key[np.minimum(at, len(key) - 1)], np.uint64(0))
-        sampled = np.flatnonzero((steps == step).any(1))
-        if len(sampled):
-            out[sampled] = W.mixed(out[sampled] * np.uint64(0x9E3779B97F4A7C15) + word[sampled] + np.uint64(1))
-        at += (W.mixed(word + walk + np.uint64(step)) >> np.uint64(63)).astype(np.int64)
-    return out
-
-
-def edit_distances(windows: np.ndarray, items: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each row: the least edit distance between the item and a beginning of the window, and that beginning's length."""
+        self.words = np.concatenate([found[i] for i in long] or [np.zeros(0, np.uint64)])
+        self.start = np.cumsum(self.size) - self.size
+        owner = np.repeat(np.arange(len(long)), self.size)
+        self.own_words = np.unique(self.own(self.words, owner))
+        self.pairs = np.unique(np.append(_runs(self.words, np.flatnonzero(owner[1:] == owner[:-1]), 2), np.uint64(0)))
+        self.pieces = self._pieces()
+
+    @staticmethod
+    def own(word: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """A hash of the word together with the item."""
+        return W.mixed(word + W.mixed(item.astype(np.uint64) + np.uint64(1)))
+
+    def _pieces(self) -> list[Pieces]:
+        many = self.edits + 1
+        item, nth = np.repeat(np.arange(len(many)), many), _count_up(many)
+        offset, end = (n * self.size[item] // many[item] for n in (nth, nth + 1))
+        out = []
+        for length in np.unique(end - offset).tolist():
+            mine = np.flatnonzero(end - offset == length)
+            key = _runs(self.words, self.start[item[mine]] + offset[mine], length)
+            order = np.argsort(key, kind="stable")
+            out.append(Pieces(length, key[order], item[mine[order]], offset[mine[order]]))
+        return out
+
+
+def places(key: np.ndarray, bounds: np.ndarray, block: ItemBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Items, and the first and last bounds of the words among which each may lie."""
+    text_start, text_end = (np.repeat(b, np.diff(bounds)) for b in (bounds[:-1], bounds[1:]))
+    held = _held(_runs(key, np.arange(len(key) - 1), 2), block.pairs)
+    known = np.concatenate(([0], np.cumsum(held)))
+    here, reach, found = np.arange(len(key)), 1, [np.zeros((2, 0), np.int64)]
+    for piece in block.pieces:
+        while reach < piece.length:
+            here = here[here + reach < text_end[here]]
+            here = here[held[here + reach - 1]]
+            reach += 1
+        mine = _runs(key, here, reach)
+        low = np.searchsorted(piece.key, mine)
+        hit = np.flatnonzero(piece.key[np.minimum(low, len(piece.key) - 1)] == mine)
+        many = np.searchsorted(piece.key, mine[hit], "right") - low[hit]
+        total = np.cumsum(many)
+        for part in np.split(np.arange(len(hit)), np.searchsorted(total, np.arange(HITS, total[-1], HITS)) if len(hit) else []):
+            at = np.repeat(low[hit[part]], many[part]) + _count_up(many[part])
+            word, item = np.repeat(here[hit[part]], many[part]), piece.item[at]
+            size, edits = block.size[item], block.edits[item]
+            # Edits before the piece move the item's start by as many words at most; neighbouring starts are searched together.
+            first = (word - piece.offset[at]) // (edits + 1) * (edits + 1) - edits
+            first = np.maximum(first, text_start[word])
+            last = np.minimum(first + size + 3 * edits, text_end[word])
+            # Each edit breaks two of the item's pairs at most.
+            good = known[last - 1] - known[first] >= size - 1 - 2 * edits
+            found.append(np.unique(np.stack((item[good], first[good])), axis=1))
+    item, first = np.unique(np.concatenate(found, axis=1), axis=1)
+    return item, first, np.minimum(first + block.size[item] + 3 * block.edits[item], text_end[first])
+
+
+def edit_distances(windows: np.ndarray, items: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each row: the least edit distance between the item and a part of the window, and that part's start and end."""
     rows, width = windows.shape
+    edit = width + 1  # costs count edits in this unit and carry the start below it, so the first of equal parts wins
     column = np.arange(width + 1)
     cost = np.tile(column, (rows, 1))
     for i in range(items.shape[1]):
-        new = np.empty_like(cost)
-        new[:, 0] = i + 1
-        new[:, 1:] = np.minimum(cost[:, :-1] + (windows != items[:, i:i + 1]), cost[:, 1:] + 1)
-        new = np.minimum.accumulate(new - column, axis=1) + column
+        new = cost + edit
+        new[:, 1:] = np.minimum(new[:, 1:], cost[:, :-1] + edit * (windows != items[:, i:i + 1]))
+        new = np.minimum.accumulate(new - edit * column, axis=1) + edit * column
         cost = np.where((i < size)[:, None], new, cost)
     end = cost.argmin(1)
-    return cost[np.arange(rows), end], end
+    return *np.divmod(cost[np.arange(rows), end], edit), end
+
+
+def _rows(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """values[first:last] of each row, filled up with zeros."""
+    at = first[:, None] + np.arange(int((last - first).max()))
+    return np.where(at < last[:, None], values[np.minimum(at, len(values) - 1)], np.uint64(0))
+
+
+def _parts(width: np.ndarray) -> Iterator[np.ndarray]:
+    """Rows of similar width, so many at a time that they have about CELLS words."""
+    order, i = np.argsort(-width, kind="stable"), 0
+    while i < len(order):
+        j = i + max(1, CELLS // int(width[order[i]]))
+        yield order[i:j]
+        i = j
 
 
 def find_items(texts: W.Texts, block: ItemBlock) -> list[Match]:
     """The best place of every item in every text that holds it."""
     key, bounds = matching_words(texts)
-    if len(key) < 2 or not block.ids:
+    if not len(key) or not block.ids:
         return []
-    text_end = np.repeat(bounds[1:], np.diff(bounds))
-    known = np.zeros(len(key) + 1, np.int64)
-    pairs = _pairs(key)
-    np.cumsum(_held(pairs, block.pairs) & _fresh(pairs), out=known[1:-1])
-    known[-1] = known[-2]
+    item, first, last = places(key, bounds, block)
+    enough = np.zeros(len(item), bool)
+    for part in _parts(last - first):
+        own = _held(block.own(_rows(key, first[part], last[part]), item[part, None]), block.own_words)
+        enough[part] = own.sum(1) >= (block.size - block.edits)[item[part]]
+    item, first, last = item[enough], first[enough], last[enough]
     found = []
-    for c in block.classes:
-        reach = c.least - c.edits - 1
-        last = len(key) - reach
-        if last <= 0:
-            continue
-        start = np.flatnonzero(known[reach:reach + last] - known[:last] >= c.needed)
-        start = start[start + reach < text_end[start]]
-        if not len(start):
-            continue
-        pairs = []
-        for walk, mine in enumerate(walk_signatures(key, start, text_end[start], c.steps)):
-            low, high = (np.searchsorted(c.signatures[walk], mine, side) for side in ("left", "right"))
-            many = high - low
-            row = np.repeat(np.arange(len(start)), many)
-            at = np.repeat(low - (np.cumsum(many) - many), many) + np.arange(len(row))
-            pairs.append(np.stack((start[row], c.owners[walk][at])))
-        pairs = np.unique(np.concatenate(pairs, axis=1), axis=1)
-        width = int(block.size[c.items].max()) + c.edits
-        for part in np.array_split(pairs, -(-pairs.shape[1] // 2048), axis=1) if pairs.shape[1] else []:
-            s, item = part
-            at = s[:, None] + np.arange(width)
-            windows = np.where(at < text_end[s][:, None], key[np.minimum(at, len(key) - 1)], np.uint64(0))
-            edits, length = edit_distances(windows, block.words[item, :width], block.size[item])
-            good = edits <= block.edits[item]
-            text = np.searchsorted(bounds, s, "right") - 1
-            found += [Match(*m) for m in zip(text[good].tolist(), item[good].tolist(), (s - bounds[text])[good].tolist(),
-                                             length[good].tolist(), edits[good].tolist())]
+    for part in _parts(last - first):
+        i, begin = item[part], first[part]
+        edits, start, end = edit_distances(_rows(key, begin, last[part]), _rows(block.words, block.start[i], block.start[i] + block.size[i]), block.size[i])
+        good = edits <= block.edits[i]
+        text = np.searchsorted(bounds, begin, "right") - 1
+        found += [Match(*m) for m in zip(*(x[good].tolist() for x in (text, i, begin + start - bounds[text], end - start, edits)))]
     best: dict[tuple[int, int], Match] = {}
     for m in sorted(found, key=lambda m: (m.edits, m.first_word)):
         best.setdefault((m.text, m.item), m)
