@@ -208,7 +208,7 @@ def find_items(texts: W.Texts, block: ItemBlock) -> list[Match]:
 def item_blocks(benchmark: DataFrame, words: int = BLOCK_WORDS) -> Iterator[ItemBlock]:
     """The benchmark (item_id, text) in blocks of about `words` words at most."""
     ids, texts, size = [], [], 0
-    for row in benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text").toLocalIterator():
+    for row in benchmark.where("text is not null").select(F.col("item_id").cast("long"), F.lower("text")).toLocalIterator():
         ids.append(row[0])
         texts.append(row[1])
         size += len(row[1]) // 4 + 1
