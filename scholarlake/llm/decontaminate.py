@@ -2,7 +2,9 @@
 
 Items and texts are compared as sequences of words (letters and digits, without
 case), and an item is found wherever the edit distance is at most a fifth of its
-length.  No such place is missed:
+length; one of under five words must occur unchanged.  In scripts written without
+blanks, such as Chinese or Thai, each character counts as a word.  No such place is
+missed:
 
 1. An item is cut into one piece more than it may have edits, so a place within
    the limit holds at least one piece unchanged.  Texts are searched for the
@@ -12,12 +14,13 @@ length.  No such place is missed:
 3. The exact edit distance decides.
 
 The benchmark is a query set: it is taken in blocks of bounded size, each one
-compared with all documents.  Null texts hold nothing; items of fewer than
-`LEAST_WORDS` words are too short to tell a leak from chance and are skipped.
+compared with all documents.  Null texts hold nothing, and items without a word
+are in no text.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -29,7 +32,6 @@ from pyspark.sql import functions as F
 
 from . import words as W
 
-LEAST_WORDS = 5
 EDIT_SHARE = 0.2
 BLOCK_WORDS = 2_000_000
 SLICE_BYTES = 4 << 20  # each slice costs some hundred numpy calls, so take few
@@ -40,6 +42,17 @@ _IN_WORD = np.zeros(256, bool)
 _IN_WORD[list(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")] = True
 _IN_WORD[0x80:] = True
 
+# By code point: characters that are words of their own, and the punctuation and blanks among them.
+_ALONE, _GAP = 1, 2
+_KIND = np.zeros(0x110000, np.uint8)
+for _first, _last in ((0x0E00, 0x109F),  # Thai, Lao, Tibetan, Burmese
+                      (0x1780, 0x17FF), (0x1950, 0x1AAF),  # Khmer, Tai scripts
+                      (0x2E80, 0x312F), (0x31A0, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF)):  # Chinese, Japanese
+    _KIND[_first:_last + 1] = _ALONE
+for _code in (*np.flatnonzero(_KIND[:0x3130]).tolist(), *range(0xFF00, 0xFFF0)):
+    if unicodedata.category(chr(_code))[0] in "PSZ":
+        _KIND[_code] = _GAP
+
 
 class Match(NamedTuple):
     text: int
@@ -50,8 +63,20 @@ class Match(NamedTuple):
 
 
 def matching_words(texts: W.Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the letter and digit runs of all texts, and each text's bounds in them."""
-    start, end = W.spans(texts, _IN_WORD[texts.data])
+    """Hashes of the words of all texts, and each text's bounds in them."""
+    data, inside, cuts = texts.data, _IN_WORD[texts.data], texts.bounds
+    for lead, size in ((0xE0, 3), (0xF0, 4)):
+        at = np.flatnonzero((data >= lead) & (data < lead + (16 >> size - 3)))
+        at = at[at + size <= len(data)]
+        code = data[at].astype(np.int64) - lead
+        for i in range(1, size):
+            code = code << 6 | data[at + i] & 63
+        kind = _KIND[np.minimum(code, len(_KIND) - 1)]
+        inside[at[kind == _GAP, None] + np.arange(size)] = False
+        alone = at[kind == _ALONE]
+        if len(alone):
+            cuts = np.unique(np.concatenate((cuts, alone, alone + size)))
+    start, end = W.spans(texts._replace(bounds=cuts), inside)
     return W.span_keys(texts.data, start, end, lower=True), np.searchsorted(start, texts.bounds)
 
 
@@ -91,13 +116,13 @@ class ItemBlock:
         for part in W.slices(pa.array(texts, pa.string())):
             key, bounds = matching_words(part)
             found += [key[s:e] for s, e in zip(bounds[:-1], bounds[1:])]
-        long = [i for i, key in enumerate(found) if len(key) >= LEAST_WORDS]
-        self.ids = [ids[i] for i in long]
-        self.size = np.array([len(found[i]) for i in long], np.int64)
+        held = [i for i, key in enumerate(found) if len(key)]
+        self.ids = [ids[i] for i in held]
+        self.size = np.array([len(found[i]) for i in held], np.int64)
         self.edits = (EDIT_SHARE * self.size).astype(np.int64)
-        self.words = np.concatenate([found[i] for i in long] or [np.zeros(0, np.uint64)])
+        self.words = np.concatenate([found[i] for i in held] or [np.zeros(0, np.uint64)])
         self.start = np.cumsum(self.size) - self.size
-        owner = np.repeat(np.arange(len(long)), self.size)
+        owner = np.repeat(np.arange(len(held)), self.size)
         self.own_words = np.unique(self.own(self.words, owner))
         self.pairs = np.unique(np.append(_runs(self.words, np.flatnonzero(owner[1:] == owner[:-1]), 2), np.uint64(0)))
         self.pieces = self._pieces()
@@ -192,17 +217,16 @@ def find_items(texts: W.Texts, block: ItemBlock) -> list[Match]:
         own = _held(block.own(_rows(key, first[part], last[part]), item[part, None]), block.own_words)
         enough[part] = own.sum(1) >= (block.size - block.edits)[item[part]]
     item, first, last = item[enough], first[enough], last[enough]
-    found = []
+    found = [np.zeros((5, 0), np.int64)]
     for part in _parts(last - first):
         i, begin = item[part], first[part]
         edits, start, end = edit_distances(_rows(key, begin, last[part]), _rows(block.words, block.start[i], block.start[i] + block.size[i]), block.size[i])
-        good = edits <= block.edits[i]
         text = np.searchsorted(bounds, begin, "right") - 1
-        found += [Match(*m) for m in zip(*(x[good].tolist() for x in (text, i, begin + start - bounds[text], end - start, edits)))]
-    best: dict[tuple[int, int], Match] = {}
-    for m in sorted(found, key=lambda m: (m.edits, m.first_word)):
-        best.setdefault((m.text, m.item), m)
-    return sorted(best.values())
+        found.append(np.stack((text, i, begin + start - bounds[text], end - start, edits))[:, edits <= block.edits[i]])
+    found = np.concatenate(found, axis=1)
+    found = found[:, np.lexsort((found[2], found[4], found[1], found[0]))]
+    best = np.any(np.diff(found[:2], prepend=-1), axis=0)
+    return [Match(*m) for m in found[:, best].T.tolist()]
 
 
 def item_blocks(benchmark: DataFrame, words: int = BLOCK_WORDS) -> Iterator[ItemBlock]:
