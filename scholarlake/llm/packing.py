@@ -75,13 +75,13 @@ class Plan(NamedTuple):
 
 
 def _fillings(value: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each free space up to `capacity`: the most valuable filling's worth, and one length in it (0: none)."""
+    """For each free space up to `capacity`: the most valuable filling's worth, and the index of the longest length that can start it."""
     best, pick = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
     upto = np.searchsorted(sizes, np.arange(capacity + 1), "right")
     for c in range(int(sizes[0]), capacity + 1):
         worth = best[c - sizes[:upto[c]]] + value[:upto[c]]
-        k = int(worth.argmax())
-        best[c], pick[c] = worth[k], sizes[k]
+        pick[c] = upto[c] - 1 - worth[::-1].argmax()
+        best[c] = worth[pick[c]]
     return best, pick
 
 
@@ -89,22 +89,34 @@ def configurations(counts: np.ndarray, capacity: int, steps: int = 24, rate: flo
     """Solve the linear program approximately and round it down; also returns the counts left over.
 
     Each step prices lengths by their weight, takes for every length still
-    waiting the best configuration that holds it, and uses the full ones for a
-    growing share of what is left.  Lengths that fall behind gain weight."""
+    waiting the best configuration that holds it and that the pieces left can
+    fill, and uses the full ones for a growing share of what is left.  Lengths
+    that fall behind gain weight."""
     left = counts.astype(np.int64).copy()
     plan = Plan([], [])
     weight = np.ones(capacity + 1)
     for step in range(steps):
         sizes = np.flatnonzero(left)
-        if not len(sizes) or left.sum() < capacity:
+        if not len(sizes):
             break
-        _, pick = _fillings(weight[sizes] * sizes, sizes, capacity)
+        value = weight[sizes] * sizes
+        best, pick = _fillings(value, sizes, capacity)
         share = 1 / (steps - step)
         for size in sizes[::-1].tolist():
-            config, free = [size], capacity - size
-            while pick[free]:
-                config.append(int(pick[free]))
-                free -= int(pick[free])
+            if not left[size]:
+                continue
+            config, free, have = [size], capacity - size, left[sizes]
+            have[np.searchsorted(sizes, size)] -= 1
+            while free >= sizes[0]:
+                k = pick[free]
+                if not have[k]:
+                    fit = np.flatnonzero(have[:np.searchsorted(sizes, free, "right")])[::-1]
+                    if not len(fit):
+                        break
+                    k = fit[(value[fit] + best[free - sizes[fit]]).argmax()]
+                have[k] -= 1
+                config.append(int(sizes[k]))
+                free -= int(sizes[k])
             if free > capacity // 1000:
                 continue
             kinds, many = np.unique(config, return_counts=True)
@@ -156,10 +168,14 @@ def best_fit(counts: np.ndarray, capacity: int) -> Plan:
 
 
 def plan_sequences(counts: np.ndarray, capacity: int) -> Plan:
-    """Configurations that hold exactly the given number of pieces of each length."""
+    """Configurations that hold exactly the given number of pieces of each length.
+
+    Rounding can cost a few sequences where hardly any length occurs twice;
+    the result never has more of them than best fit alone would need."""
     program, left = configurations(counts, capacity)
     rest = best_fit(left, capacity)
-    return Plan(program.lengths + rest.lengths, program.times + rest.times)
+    whole = Plan(program.lengths + rest.lengths, program.times + rest.times)
+    return min(whole, best_fit(counts, capacity), key=lambda plan: sum(plan.times))
 
 
 class Places:
