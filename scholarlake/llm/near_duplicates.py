@@ -11,9 +11,9 @@ in whole parts, and each part's content is a signature.
    out in pairs of blocks, so no task gets an unbounded group.
 3. Inside a bucket parity sketches, longer for larger sets, bound the
    difference of two sets from below and drop most pairs that only share a
-   passage.  Of the rest, the closest pairs that connect the bucket are checked
-   first, on the full sets; then all others between classes that are not
-   connected yet.
+   passage.  Each class is first checked, on the full sets, against the closest
+   one before it in the bucket; then follow all other pairs of classes that are
+   not connected yet.
 4. Components follow from the links that the full sets confirm.
 
 A document without words has an empty set and links with nothing.
@@ -33,6 +33,7 @@ from .components import connected_components
 
 LEAST_SKETCH_BITS = 1024
 BLOCK = 1000
+MOST_PAIRS = 1 << 18  # held in memory before they are passed on
 BAND_RATIO = 1.5
 FILTER_BITS = 1 << 23
 
@@ -190,15 +191,17 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(rest)
 
 
-def close_pairs(table: pa.Table, percent: int, forest: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows of one group that may link and belong to different components.
+def close_pairs(table: pa.Table, percent: int, nearest: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of one group that may link and belong to different components, in parts of bounded size.
 
-    With `forest`, only the closest ones that connect what can be connected."""
+    With `nearest`, each row meets only the closest of the rows before it, so
+    that a group of n copies gives n - 1 pairs at most."""
     group = np.cumsum(np.diff(table["signature"].to_numpy(), prepend=-1).astype(bool)
                       | np.diff(table["blocks"].to_numpy(), prepend=-1).astype(bool))
     component, n = table["component"].to_numpy(), table["n"].to_numpy()
     sketches = Sketches(table["sketch"].to_pylist())
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    closest, partner = np.full(len(n), np.iinfo(np.int64).max), np.full(len(n), -1)
+    found: list[tuple[np.ndarray, np.ndarray]] = []
     gap = 1
     while gap < len(n):
         a = np.flatnonzero(group[gap:] == group[:-gap])
@@ -210,37 +213,29 @@ def close_pairs(table: pa.Table, percent: int, forest: bool) -> tuple[np.ndarray
         near = abs(n[a] - n[b]) <= most
         a, b, most = a[near], b[near], most[near]
         distance = sketches.differences(a, b)
-        near = distance <= most
-        found.append((a[near] * (1 << 32) + b[near], distance[near]))
+        near = distance <= (np.minimum(most, closest[b] - 1) if nearest else most)
+        a, b = a[near], b[near]
+        if nearest:
+            closest[b], partner[b] = distance[near], a
+        elif len(a):
+            found.append((a, b))
+            if sum(len(x) for x, _ in found) > MOST_PAIRS:
+                yield tuple(np.concatenate(x) for x in zip(*found))
+                found = []
         gap += 1
-    pair, distance = (np.concatenate(x) for x in zip(*found))
-    a, b = pair >> 32, pair & 0xFFFFFFFF
-    if forest and len(a):
-        parent = list(range(len(n)))
-
-        def root(i: int) -> int:
-            while parent[i] != i:
-                parent[i] = parent[parent[i]]
-                i = parent[i]
-            return i
-
-        keep = []
-        for k in np.argsort(distance, kind="stable").tolist():
-            i, j = root(int(a[k])), root(int(b[k]))
-            if i != j:
-                parent[i] = j
-                keep.append(k)
-        a, b = a[keep], b[keep]
-    return a, b
-
-
-def _candidates(members: DataFrame, percent: int, forest: bool) -> DataFrame:
+    if nearest:
+        found = [(partner[partner >= 0], np.flatnonzero(partner >= 0))]
+    if found:
+        yield tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _candidates(members: DataFrame, percent: int, nearest: bool) -> DataFrame:
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _groups(batches):
-            a, b = close_pairs(table, percent, forest)
             doc = table["doc"].to_numpy()
-            pairs = np.unique(np.stack((np.minimum(doc[a], doc[b]), np.maximum(doc[a], doc[b]))), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], names=["a", "b"])
+            for a, b in close_pairs(table, percent, nearest):
+                pairs = np.minimum(doc[a], doc[b]), np.maximum(doc[a], doc[b])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], names=["a", "b"])
 
     return (members.repartition("signature", "blocks").sortWithinPartitions("signature", "blocks", "doc")
             .mapInArrow(pair, "a long, b long").distinct())
@@ -321,11 +316,11 @@ def link_documents(spark: SparkSession, docs: DataFrame, folder: str, words: int
                .select("signature", "doc", (F.greatest(own, "other") * 100_000 + F.least(own, "other")).cast("long").alias("blocks"))
                .join(distinct.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "sketch").distinct(), "doc"))
 
-    first = store(_candidates(members.withColumn("component", F.col("doc")), percent, forest=True), "first-pairs")
+    first = store(_candidates(members.withColumn("component", F.col("doc")), percent, nearest=True), "first-pairs")
     links = confirmed(first, "first")
     found = store(connected_components(spark, links, f"{folder}/first-components"), "first-found").toDF("doc", "component")
     joined = members.join(found, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    rest = store(_candidates(joined, percent, forest=False).join(first, ["a", "b"], "left_anti"), "rest-pairs")
+    rest = store(_candidates(joined, percent, nearest=False).join(first, ["a", "b"], "left_anti"), "rest-pairs")
     found = connected_components(spark, links.union(confirmed(rest, "rest")), f"{folder}/components").toDF("doc", "component")
     named = (classes.join(found, "doc", "left")
              .select("set_key", F.coalesce("component", "doc").alias("component_id")))
