@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from . import words as W
 from .components import connected_components
+from .worker_memory import small_batches
 
 LEAST_SKETCH_BITS = 1024
 BLOCK = 1000
@@ -157,7 +158,7 @@ class Sketches:
 
 def _shapes(docs: DataFrame, size: int, percent: int) -> DataFrame:
     def shape(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             for texts in W.slices(batch.column("text")):
                 key, bounds = shingle_sets(texts, size)
                 n = np.diff(bounds)
@@ -256,7 +257,7 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int, store
     bitmap = bitmap.ravel()
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             p = batch.column("p").to_numpy()
             batch = batch.filter(pa.array((bitmap[p >> 3] >> (p & 7) & 1).astype(bool)))
             for texts in W.slices(batch.column("text")):
