@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from scholarlake.session import run_folder
 
-from . import decontaminate, language, near_duplicates, packing, page_text, quality, rules, secret_scan, token_files, warc
+from . import (centroids, collocations, decontaminate, language, near_duplicates, packing, page_text, personal_data, quality,
+               rules, secret_scan, token_files, warc)
 
 CAPTURED = "2026-01-01T00:00:00Z"
 
@@ -92,3 +93,18 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of 4096 tokens."""
     return packing.pack_documents(spark, _read(spark, root, "documents"), run_folder(spark, "packing"), vocabulary())
+
+
+def personal_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts of certain findings by kind, a digest of them, and all spans."""
+    return personal_data.summarize_findings(personal_data.find_personal_data(_read(spark, root, "documents")))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words attract each other most, among those found 100 times or more."""
+    return collocations.mine_collocations(spark, _read(spark, root, "documents"), run_folder(spark, "collocations"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's cluster of 16, its distance to the centroid, and how tight clusters are."""
+    return centroids.cluster_vectors(spark, _read(spark, root, "embeddings"), run_folder(spark, "centroids"))
