@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from ..functions import relevance as rel
 from ..functions.dates import as_of_literal
+from ..operators import abstracts as AB
+from ..operators import affiliations as AF
 from ..operators import analytics as AN
 from ..operators import authors as AU
+from ..operators import collaboration as CO
 from ..operators import documented as D
 from ..operators import graph as G
+from ..operators import institutions as IN
 from ..operators import quality as Q
 from ..operators import search as S
 from ..operators import works as W
@@ -566,3 +570,25 @@ def database_roundtrip(spark, root):
 def relevance_threshold_scan(spark, root):
     """Parameterised SQL: papers whose stored relevance score exceeds a bound."""
     return sql.relevance_threshold_scan(_t(spark, root).papers, 0.4)
+
+
+# --- history, institutions and standing ------------------------------------------------
+
+def restore_abstracts(spark, root):
+    """The readable abstract of every paper, restored from its word index."""
+    return AB.restore_abstracts(_t(spark, root).works)
+
+
+def build_institutions(spark, root):
+    """Institutions with their papers, authors and citations, written as a table."""
+    return stored(IN.build_institutions(_t(spark, root).works), "institutions")
+
+
+def affiliation_history(spark, root):
+    """Where each author worked over time, as periods, written as a table."""
+    return stored(AF.affiliation_history(_t(spark, root).works), "affiliations")
+
+
+def collaboration_scores(spark, root):
+    """Every author's standing in the network of co-authors."""
+    return CO.collaboration_scores(spark, _t(spark, root).paper_authors, run_folder(spark, "standing"))

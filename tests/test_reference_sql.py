@@ -2,7 +2,8 @@
 
 import pytest
 
-from scholarlake.operators import analytics, authors, documented, graph, quality, search, works_sql
+from scholarlake.operators import (abstracts, affiliations, analytics, authors, documented, graph, institutions, quality, search,
+                                   works_sql)
 from scholarlake.plans import fetch_sql, ingest_sql, jobs
 from scholarlake.sources import database, publish
 from scholarlake.sources import sql as sqlsrc
@@ -72,6 +73,9 @@ RAW_CASES = {
     "dedup_by_doi": works_sql.DEDUP_BY_DOI_SQL,
     "record_outcomes": works_sql.RECORD_OUTCOMES_SQL,
     "flatten_papers": works_sql.FLATTEN_PAPERS_SQL,
+    "restore_abstracts": abstracts.RESTORE_ABSTRACTS_SQL,
+    "build_institutions": institutions.BUILD_INSTITUTIONS_SQL,
+    "affiliation_history": affiliations.AFFILIATION_HISTORY_SQL,
 }
 
 
