@@ -592,3 +592,13 @@ def affiliation_history(spark, root):
 def collaboration_scores(spark, root):
     """Every author's standing in the network of co-authors."""
     return CO.collaboration_scores(spark, _t(spark, root).paper_authors, run_folder(spark, "standing"))
+
+
+def citation_history(spark, root):
+    """Each paper's citations over time, kept from the landed records as a stream."""
+    from ..streaming import citation_history as history
+
+    folder = run_folder(spark, "citations")
+    store = history.history_store(spark, f"{folder}/state")
+    history.start(spark, store, f"{root.rstrip('/')}/works.parquet", f"{folder}/checkpoint").awaitTermination()
+    return history.read_history(store)

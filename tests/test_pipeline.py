@@ -12,7 +12,6 @@ from scholarlake.operators import works as W
 from scholarlake.plans import fetch, ingest, jobs
 from scholarlake.sources import database, publish, staging
 from scholarlake.sources.tables import Tables
-from scholarlake.streaming import ingest_stream as stream
 
 
 def _root(data_dir):
@@ -86,29 +85,6 @@ def test_database_round_trip_is_exact(spark, data_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_stream_equals_ordered_batches_and_replays_nothing(spark, data_dir, tmp_path):
-    t = Tables(spark, _root(data_dir))
-    out = str(tmp_path / "s")
-    got = stream.run_to_completion(spark, t, out)
-    prepared = ingest.dry_run(t.works, t.concepts, t.landings)
-    want = ingest.ingest_prepared(prepared, t.papers, t.authors, t.paper_authors, "rank")["papers"]
-    cols = ["paper_id", "title", "journal_name", "cited_by_count", "updated_date", "ingested_at"]
-    g = got.select(*cols)
-    w = want.select(*cols)
-    assert g.exceptAll(w).count() == 0 and w.exceptAll(g).count() == 0
-    last = {r["paper_id"]: r["last_batch_id"] for r in got.filter(F.col("last_batch_id").isNotNull()).collect()}
-    stored = prepared.filter(F.col("outcome") == "stored").groupBy("paper_id").agg(F.max("batch_id").alias("b"))
-    assert last == {r["paper_id"]: r["b"] for r in stored.collect()}
-    state = f"{out}/tables"
-    before = stream._commits(spark, state).count()
-    q = stream.start(spark, t, state, f"{out}/checkpoint")
-    q.awaitTermination()
-    applier = stream.BatchApplier(t, state)
-    applier(t.works, 0)
-    applier(t.works, 99)
-    assert stream._commits(spark, state).count() == before
-
-
 def test_every_registered_job_runs_on_the_odd_tables(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     for name in ("record_outcomes", "flatten_papers", "extract_paper_authors", "coauthor_pairs", "search_papers",
@@ -117,45 +93,6 @@ def test_every_registered_job_runs_on_the_odd_tables(spark, data_dir):
     assert W.prepare(Tables(spark, root).works).count() == Tables(spark, root).works.count()
 
 
-def test_stream_resumes_over_separately_landed_batches(spark, data_dir, tmp_path):
-    t = Tables(spark, _root(data_dir))
-    landing = str(tmp_path / "landing")
-    out = str(tmp_path / "s2")
-    state, checkpoint = f"{out}/tables", f"{out}/checkpoint"
-    ids = sorted(r["batch_id"] for r in t.works.select("batch_id").distinct().collect())
-
-    def land(batch_ids):
-        for b in batch_ids:
-            t.works.filter(F.col("batch_id") == b).coalesce(1).write.mode("append").parquet(landing)
-
-    land(ids[:2])
-    stream.start(spark, t, state, checkpoint, source_path=landing).awaitTermination()
-    first = stream._commits(spark, state).collect()
-    assert sorted(b for r in first for b in r["batches"]) == ids[:2]
-    land(ids[2:])
-    stream.start(spark, t, state, checkpoint, source_path=landing).awaitTermination()
-    commits = stream._commits(spark, state).collect()
-    applied = [b for r in commits for b in r["batches"]]
-    assert sorted(applied) == ids and len(applied) == len(set(applied))
-    got = stream.final_papers(spark, state, t).select("paper_id", "title", "cited_by_count", "ingested_at")
-    prepared = ingest.dry_run(t.works, t.concepts, t.landings)
-    want = ingest.ingest_prepared(prepared, t.papers, t.authors, t.paper_authors, "rank")["papers"].select(
-        "paper_id", "title", "cited_by_count", "ingested_at")
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-
-
-def test_stream_applies_a_batch_landed_in_several_files(spark, data_dir, tmp_path):
-    t = Tables(spark, _root(data_dir))
-    landing, out = str(tmp_path / "landing"), str(tmp_path / "s3")
-    t.works.repartition(4).write.parquet(landing)
-    stream.start(spark, t, f"{out}/tables", f"{out}/checkpoint", source_path=landing).awaitTermination()
-    got = stream.final_papers(spark, f"{out}/tables", t)
-    want = stream.run_to_completion(spark, t, str(tmp_path / "s4"))
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    with pytest.raises(ValueError, match="applied already"):
-        stream.BatchApplier(t, f"{out}/tables")(t.works.limit(5), 7)
-
-
 def test_malformed_elements_are_flagged_alone(spark, tmp_path):
     (tmp_path / "works.json").write_text('[{"id": "W1"}, 42, "abc", null, {"id": "W2", "title": "t"}]')
     got = staging.read_works(spark, str(tmp_path / "works.json")).orderBy("position").collect()

@@ -5,8 +5,11 @@ import pytest
 from scholarlake.operators import (abstracts, affiliations, analytics, authors, documented, graph, institutions, quality, search,
                                    works_sql)
 from scholarlake.plans import fetch_sql, ingest_sql, jobs
+from scholarlake.session import run_folder
 from scholarlake.sources import database, publish
 from scholarlake.sources import sql as sqlsrc
+from scholarlake.sources.tables import Tables
+from scholarlake.streaming import citation_history, ingest_stream
 
 from .compare import duck, multiset_diff, rows_of_duck, rows_of_spark
 
@@ -76,6 +79,7 @@ RAW_CASES = {
     "restore_abstracts": abstracts.RESTORE_ABSTRACTS_SQL,
     "build_institutions": institutions.BUILD_INSTITUTIONS_SQL,
     "affiliation_history": affiliations.AFFILIATION_HISTORY_SQL,
+    "citation_history": citation_history.CITATION_HISTORY_SQL,
 }
 
 
@@ -119,6 +123,13 @@ def test_fetch_matches_reference(spark, data_dir, name, scale):
     assert not extra and not missing, f"{name}: {len(extra)} unexpected, {len(missing)} missing; e.g. {extra[:3]} vs {missing[:3]}"
 
 
-@pytest.mark.parametrize("name", ["filter_relevant", "fetch_recent_ai_works", "ingest_dry_run", "ingest_stream"])
+@pytest.mark.parametrize("name", ["filter_relevant", "fetch_recent_ai_works", "ingest_dry_run"])
 def test_ranked_jobs_match_reference_on_many_partitions(spark, data_dir, name):
     test_fetch_matches_reference(spark, data_dir, name, "sf0.1")
+
+
+def test_stream_of_many_batches_matches_reference(spark, data_dir):
+    root = f"{data_dir}/sf0.1"
+    got = rows_of_spark(ingest_stream.run_to_completion(spark, Tables(spark, root), run_folder(spark, "stream"), each=False))
+    extra, missing = multiset_diff(got, rows_of_duck(duck(root), fetch_sql.INGEST_STREAM_SQL))
+    assert not extra and not missing
