@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from . import words as W
 from .components import connected_components
-from .worker_memory import small_batches
+from .worker_memory import return_memory, small_batches
 
 LEAST_SKETCH_BITS = 1024
 BLOCK = 1000
@@ -237,6 +237,7 @@ def _candidates(members: DataFrame, percent: int, nearest: bool) -> DataFrame:
             for a, b in close_pairs(table, percent, nearest):
                 pairs = np.minimum(doc[a], doc[b]), np.maximum(doc[a], doc[b])
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], names=["a", "b"])
+        return_memory()
 
     return (members.repartition("signature", "blocks").sortWithinPartitions("signature", "blocks", "doc")
             .mapInArrow(pair, "a long, b long").distinct())
@@ -276,6 +277,7 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int, store
                 common = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * common >= percent * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        return_memory()
 
     sets = store(docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc"), "text")
                  .withColumn("p", place).mapInArrow(build, "doc long, elements binary"))
