@@ -5,7 +5,6 @@ import datetime as dt
 import json
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from scholarlake.operators import works as W
