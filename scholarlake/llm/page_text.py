@@ -3,8 +3,9 @@
 A page is read as a stream of parser events and cut into lines, one per block
 element.  Each line gets a text-to-tag ratio; the ratios are smoothed with a
 Gaussian and split by a threshold, which finds the dense region of the page.
-Elements that state another purpose (menus, forms, adverts, comments and the
-like, by tag, role, class or id) never count.  If the dense lines lie in an
+Elements that state another purpose (menus, headers, forms, adverts, comments and
+the like, by tag, role, class or id) never count; a paragraph of an article counts
+whatever its class.  If the dense lines lie in an
 `article` or `main` element, that element's other lines belong to the text
 too, however short; otherwise the text runs from the first dense line to the
 last, without lines that are mostly links.
@@ -25,13 +26,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Elements that hold no running text of a page, whatever they contain.
-OTHER_TAGS = frozenset("nav footer aside form script style noscript template head title select button textarea "
+OTHER_TAGS = frozenset("nav header footer aside form script style noscript template head title select button textarea "
                        "iframe object svg canvas dialog menu".split())
-# Words in class, id or role that name such parts.
+# Names in class, id or role of such parts, alone or at the end of a compound such as `site-footer`.
 OTHER_NAMES = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
                         "consent cookie cookies disclaimer disqus footer gdpr masthead menu modal nav navbar navigation "
                         "newsletter notice popup promo promoted recommended related replies reply respond search share "
                         "sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split())
+# Words that may follow them (`ad-slot`), and words that say what the page around has (`no-sidebar`).
+BOXES = frozenset("area bar block box button buttons container form inner item links list outer panel section slot text "
+                  "unit wrap wrapper".split())
+LAYOUTS = frozenset("has no with without".split())
+PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -40,18 +46,34 @@ ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr":
         "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _CLOSES_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav "
                       "ol p pre section table ul".split())
+# All that may stand in `head`; anything else ends it, as its end tag may be left out.
+_HEAD_TAGS = frozenset("base basefont bgsound link meta noscript script style template title".split())
+_TAG_START = re.compile(r"<[a-zA-Z/!?]")
 _NAME = re.compile(r"[a-z]+")
 
 
+def names_other_part(value: str) -> bool:
+    """Whether a class, id or role attribute holds the name of a part that is no running text."""
+    for name in value.lower().split():
+        words = _NAME.findall(name)
+        while len(words) > 1 and words[-1] in BOXES:
+            words.pop()
+        if words and words[-1] in OTHER_NAMES and words[0] not in LAYOUTS:
+            return True
+    return False
+
+
 class PageLines(HTMLParser):
     """Collects the lines of a page: text, tags in it, characters in links, and the article it lies in."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = []  # tag, other purpose, article number
+        self.places: dict[str, list[int]] = {}  # by tag: its places in `open`
+        self.blocks: list[int] = []  # places of what a new paragraph can't close
         self.lines: list[tuple[str, int, int, int]] = []
         self.parts: list[str] = []
-        self.tags = self.linked = self.links = self.articles = 0
+        self.tags = self.linked = self.articles = 0
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -66,44 +88,50 @@ class PageLines(HTMLParser):
         self.tags += 1
         if tag == "br":
             self.parts.append(" ")
+        if tag in ("body", "frameset") or self.open and self.open[-1][0] == "head" and tag not in _HEAD_TAGS:
+            self._close(self._last("head"))
         if tag in VOID:
             return
         if tag in _CLOSES_P or tag in ENDS:
-            ends = ENDS.get(tag, {"p"})
-            for k in range(len(self.open) - 1, -1, -1):
-                if self.open[k][0] in ends:
-                    self._close(k)
-                    break
-                if self.open[k][0] not in INLINE and self.open[k][0] != "p":
-                    break
+            k = max(map(self._last, ENDS.get(tag, {"p"})))
+            if not self.blocks or k >= self.blocks[-1]:
+                self._close(k)
         _, other, article = self.open[-1] if self.open else ("", False, 0)
         if not other:
-            other = tag in OTHER_TAGS or tag == "header" and not article or tag not in ("html", "body") and any(
-                k in ("class", "id", "role") and v and not OTHER_NAMES.isdisjoint(_NAME.findall(v.lower()))
-                for k, v in attrs)
+            named = tag not in ("html", "body") and not (article and tag in PARAGRAPHS)
+            other = tag in OTHER_TAGS or named and any(
+                k in ("class", "id", "role") and v and names_other_part(v) for k, v in attrs)
         if tag in ("article", "main") and not other and not article:
             self.articles += 1
             article = self.articles
-        self.links += tag == "a"
+        self.places.setdefault(tag, []).append(len(self.open))
+        if tag not in INLINE and tag != "p":
+            self.blocks.append(len(self.open))
         self.open.append((tag, other, article))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE and tag != "br":
             self.flush()
         self.tags += 1
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
-                self._close(k)
-                break
+        self._close(self._last(tag))
+
+    def _last(self, tag: str) -> int:
+        """Place of the innermost open element of this tag, or -1."""
+        return (self.places.get(tag) or [-1])[-1]
 
     def _close(self, k: int) -> None:
-        self.links -= sum(x[0] == "a" for x in self.open[k:])
-        del self.open[k:]
+        """Close the element at place k and all in it; -1 closes nothing."""
+        while 0 <= k < len(self.open):
+            self.places[self.open.pop()[0]].pop()
+        while k >= 0 and self.blocks and self.blocks[-1] >= k:
+            self.blocks.pop()
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self._close(len(self.open) - 1)
         if not (self.open and self.open[-1][1]):
             self.parts.append(data)
-            if self.links:
+            if self.places.get("a"):
                 self.linked += len(data.strip())
 
 
@@ -116,8 +144,10 @@ def smoothed(ratio: np.ndarray, sigma: float = 1.0) -> np.ndarray:
 
 def main_text(page: str | None, sigma: float = 1.0, share: float = 0.5) -> str:
     """The page's main text.  Lines count as dense from `share` of the mean smoothed ratio on."""
+    page = page or ""
+    tail = _TAG_START.search(page, page.rfind(">") + 1)  # a tag that the page's end cuts off
     parser = PageLines()
-    parser.feed(page or "")
+    parser.feed(page[:tail.start()] if tail else page)
     parser.close()
     parser.flush()
     lines = parser.lines
