@@ -169,7 +169,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 12_000, thre
                      pa.array([r.tobytes() for r in vectors.pooled(texts)], pa.binary())], names=["label", "inputs"])
 
     known = (labelled_sample(docs, labels, "quality", sample).select("text", F.col("label").cast("int"))
-             .mapInArrow(pool, "label int, inputs binary").toArrow())
+             .mapInArrow(pool, "label int, inputs binary").toArrow()
+             .sort_by([("inputs", "ascending"), ("label", "ascending")]))  # the same network for any order of the rows
     network = None
     if known.num_rows:
         rows = np.frombuffer(b"".join(known["inputs"].to_pylist()), np.float32).reshape(known.num_rows, -1)
