@@ -3,15 +3,18 @@
 Items and texts are compared as sequences of words (letters and digits, without
 case), and an item is found wherever the edit distance is at most a fifth of its
 length; one of under five words must occur unchanged.  In scripts written without
-blanks, such as Chinese or Thai, each character counts as a word.  No such place is
-missed:
-
-1. An item is cut into one piece more than it may have edits, so a place within
-   the limit holds at least one piece unchanged.  Texts are searched for the
-   pieces; each one found says where the item would lie.
-2. Places with too few of the benchmark's word pairs, or of the item's words, to
-   be within the limit are left out.
-3. The exact edit distance decides.
+blanks, such as Chinese or Thai, each character counts as a word.
+
+1. Long items are cut into segments of up to `SEGMENT` words.  Where an item occurs
+   within its limit, at least one segment does so within its own.
+2. A random walk (CGK) turns a segment into a sequence whose Hamming distance follows
+   the edit distance: at each step it writes down the current word, and a random bit
+   of that word and step decides whether to move on.  The same walk starts at every
+   word of a text that has enough of the benchmark's word pairs after it.  Agreeing in a
+   few sampled steps makes a candidate.  Walks are repeated until `RECALL` of the
+   segments with all allowed edits are found; unchanged ones always are.
+3. Places with too few of the benchmark's word pairs, or of the item's words, to
+   be within the limit are left out, and the exact edit distance decides.
 
 The benchmark is a query set: it is taken in blocks of bounded size, each one
 compared with all documents.  Null texts hold nothing, and items without a word
@@ -22,7 +25,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -33,9 +36,13 @@ from pyspark.sql import functions as F
 from . import words as W
 
 EDIT_SHARE = 0.2
+RECALL = 0.99
+SEGMENT = 16
+SAMPLES = 3  # steps compared by walk
+MOST_WALKS = 64
 BLOCK_WORDS = 2_000_000
 SLICE_BYTES = 4 << 20  # each slice costs some hundred numpy calls, so take few
-HITS = 1 << 20  # pieces found that are looked at together
+HITS = 1 << 20  # segments found that are looked at together
 CELLS = 1 << 18  # words compared together
 
 _IN_WORD = np.zeros(256, bool)
@@ -99,13 +106,48 @@ def _count_up(many: np.ndarray) -> np.ndarray:
     return np.arange(int(many.sum())) - np.repeat(np.cumsum(many) - many, many)
 
 
-class Pieces(NamedTuple):
-    """Pieces of equal length, sorted by hash: the item of each, and where in it the piece starts."""
+class Segments(NamedTuple):
+    """Item segments of equal length: by walk, their sorted signatures, the item of each and where in it the segment starts."""
 
     length: int
-    key: np.ndarray
-    item: np.ndarray
-    offset: np.ndarray
+    edits: int
+    steps: np.ndarray
+    key: list[np.ndarray]
+    item: list[np.ndarray]
+    offset: list[np.ndarray]
+
+
+def walk_signatures(key: np.ndarray, start: np.ndarray, end: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """By walk and start: a hash of the words that the walk meets at its sampled steps; zeros follow the end."""
+    at, out = np.tile(start, (len(steps), 1)), np.zeros((len(steps), len(start)), np.uint64)
+    walk = np.arange(len(steps), dtype=np.uint64)[:, None] * np.uint64(1000) + np.uint64(1)
+    for step in range(int(steps.max()) + 1):
+        word = np.where(at < end, key[np.minimum(at, len(key) - 1)], np.uint64(0))
+        sampled = np.flatnonzero((steps == step).any(1))
+        out[sampled] = W.mixed(out[sampled] * np.uint64(0x9E3779B97F4A7C15) + word[sampled] + np.uint64(1))
+        at += (W.mixed(word + walk + np.uint64(step)) >> np.uint64(63)).astype(np.int64)
+    return out
+
+
+@lru_cache
+def sampled_steps(length: int, edits: int, trials: int = 1000) -> np.ndarray:
+    """The steps to compare in each walk, for as many walks as reach the recall on random segments with `edits` edits.
+
+    A walk of as many steps as the segment has words never leaves it."""
+    rng = np.random.default_rng(length)
+    steps = np.stack([rng.choice(length, min(SAMPLES, length), replace=False) for _ in range(MOST_WALKS)])
+    plain = rng.integers(1, 1 << 63, (trials, length), np.uint64)
+    edited = []
+    for row in plain:
+        words = row.tolist()
+        for kind in rng.integers(0, 3, edits):  # one word replaced, put in or left out
+            at = int(rng.integers(len(words)))
+            words[at:at + (kind != 1)] = [int(rng.integers(1, 1 << 63))] * int(kind != 2)
+        edited.append(np.array((words + [0] * 2 * length)[:2 * length], np.uint64))
+    first, second = (walk_signatures(rows.ravel(), np.arange(trials) * rows.shape[1], (np.arange(trials) + 1) * rows.shape[1], steps)
+                     for rows in (plain, np.stack(edited)))
+    found = np.logical_or.accumulate(first == second).mean(1)
+    return steps[:int(np.searchsorted(found, RECALL)) + 1]
 
 
 class ItemBlock:
@@ -125,57 +167,69 @@ class ItemBlock:
         owner = np.repeat(np.arange(len(held)), self.size)
         self.own_words = np.unique(self.own(self.words, owner))
         self.pairs = np.unique(np.append(_runs(self.words, np.flatnonzero(owner[1:] == owner[:-1]), 2), np.uint64(0)))
-        self.pieces = self._pieces()
+        self.segments = self._segments()
 
     @staticmethod
     def own(word: np.ndarray, item: np.ndarray) -> np.ndarray:
         """A hash of the word together with the item."""
         return W.mixed(word + W.mixed(item.astype(np.uint64) + np.uint64(1)))
 
-    def _pieces(self) -> list[Pieces]:
-        many = self.edits + 1
+    def _segments(self) -> list[Segments]:
+        many = -(-self.size // SEGMENT)
         item, nth = np.repeat(np.arange(len(many)), many), _count_up(many)
         offset, end = (n * self.size[item] // many[item] for n in (nth, nth + 1))
         out = []
         for length in np.unique(end - offset).tolist():
             mine = np.flatnonzero(end - offset == length)
-            key = _runs(self.words, self.start[item[mine]] + offset[mine], length)
-            order = np.argsort(key, kind="stable")
-            out.append(Pieces(length, key[order], item[mine[order]], offset[mine[order]]))
+            edits = int(EDIT_SHARE * length)
+            steps = sampled_steps(length, edits)
+            start = self.start[item[mine]] + offset[mine]
+            keys = walk_signatures(self.words, start, start + length, steps)
+            order = np.argsort(keys, axis=1, kind="stable")
+            out.append(Segments(length, edits, steps, *([x[o] for x, o in zip(y, order)] for y in (
+                keys, [item[mine]] * len(steps), [offset[mine]] * len(steps)))))
         return out
 
 
 def places(key: np.ndarray, bounds: np.ndarray, block: ItemBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Items, and the first and last bounds of the words among which each may lie."""
-    text_start, text_end = (np.repeat(b, np.diff(bounds)) for b in (bounds[:-1], bounds[1:]))
-    held = _held(_runs(key, np.arange(len(key) - 1), 2), block.pairs)
-    known = np.concatenate(([0], np.cumsum(held)))
-    here, reach, found = np.arange(len(key)), 1, [np.zeros((2, 0), np.int64)]
-    for piece in block.pieces:
-        while reach < piece.length:
-            here = here[here + reach < text_end[here]]
-            here = here[held[here + reach - 1]]
-            reach += 1
-        mine = _runs(key, here, reach)
-        low = np.searchsorted(piece.key, mine)
-        hit = np.flatnonzero(piece.key[np.minimum(low, len(piece.key) - 1)] == mine)
-        many = np.searchsorted(piece.key, mine[hit], "right") - low[hit]
-        total = np.cumsum(many)
-        for part in np.split(np.arange(len(hit)), np.searchsorted(total, np.arange(HITS, total[-1], HITS)) if len(hit) else []):
-            at = np.repeat(low[hit[part]], many[part]) + _count_up(many[part])
-            word, item = np.repeat(here[hit[part]], many[part]), piece.item[at]
-            size, edits = block.size[item], block.edits[item]
-            # Edits before the piece move the item's start by as many words at most; neighbouring starts are searched together.
-            first = (word - piece.offset[at]) // (edits + 1) * (edits + 1) - edits
-            first = np.maximum(first, text_start[word])
-            last = np.minimum(first + size + 3 * edits, text_end[word])
-            # Each edit breaks two of the item's pairs at most.
-            good = known[last - 1] - known[first] >= size - 1 - 2 * edits
-            found.append(np.unique(np.stack((item[good], first[good])), axis=1))
+    text_end = np.repeat(bounds[1:], np.diff(bounds))
+    text_start = np.repeat(bounds[:-1], np.diff(bounds))
+    known = np.concatenate(([0], np.cumsum(_held(_runs(key, np.arange(len(key) - 1), 2), block.pairs))))
+    found = [np.zeros((2, 0), np.int64)]
+    for segment in block.segments:
+        start = np.arange(len(key))
+        start = start[start + segment.length - segment.edits <= text_end]
+        # Each edit breaks two of the segment's pairs at most.
+        last = np.minimum(start + segment.length + segment.edits, text_end[start])
+        start = start[known[last - 1] - known[start] >= segment.length - 1 - 2 * segment.edits]
+        for here in np.array_split(start, -(-len(start) * len(segment.steps) // CELLS) or 1):
+            for walk, mine in enumerate(walk_signatures(key, here, text_end[here], segment.steps) if len(here) else []):
+                found += _candidates(here, mine, segment, walk, block, known, text_start, text_end)
     item, first = np.unique(np.concatenate(found, axis=1), axis=1)
     return item, first, np.minimum(first + block.size[item] + 3 * block.edits[item], text_end[first])
 
 
+def _candidates(here: np.ndarray, mine: np.ndarray, segment: Segments, walk: int, block: ItemBlock, known: np.ndarray,
+                text_start: np.ndarray, text_end: np.ndarray) -> Iterator[np.ndarray]:
+    """Items and first words of the places where a walk's signatures agree with a segment's."""
+    keys = segment.key[walk]
+    low = np.searchsorted(keys, mine)
+    hit = np.flatnonzero(keys[np.minimum(low, len(keys) - 1)] == mine)
+    many = np.searchsorted(keys, mine[hit], "right") - low[hit]
+    total = np.cumsum(many)
+    for part in np.split(np.arange(len(hit)), np.searchsorted(total, np.arange(HITS, total[-1], HITS))) if len(hit) else []:
+        at = np.repeat(low[hit[part]], many[part]) + _count_up(many[part])
+        word, item = np.repeat(here[hit[part]], many[part]), segment.item[walk][at]
+        size, edits = block.size[item], block.edits[item]
+        # Edits before the segment move the item's start by as many words at most; neighbouring starts are searched together.
+        first = (word - segment.offset[walk][at]) // (edits + 1) * (edits + 1) - edits
+        first = np.maximum(first, text_start[word])
+        last = np.minimum(first + size + 3 * edits, text_end[word])
+        good = known[last - 1] - known[first] >= size - 1 - 2 * edits
+        yield np.unique(np.stack((item[good], first[good])), axis=1)
+
+
 def edit_distances(windows: np.ndarray, items: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each row: the least edit distance between the item and a part of the window, and that part's start and end."""
     rows, width = windows.shape
@@ -271,13 +325,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
+    lower = "_lower"
+    while lower in docs.columns:
+        lower += "_"
     for block in item_blocks(benchmark):
         def clean(batches: Iterator[pa.RecordBatch], block: ItemBlock = block) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 keep = np.ones(batch.num_rows, bool)
-                for texts in W.slices(batch.column("_lower"), SLICE_BYTES):
+                for texts in W.slices(batch.column(lower), SLICE_BYTES):
                     keep[[texts.first + m.text for m in find_items(texts, block)]] = False
-                yield batch.drop_columns("_lower").filter(pa.array(keep))
+                yield batch.drop_columns(lower).filter(pa.array(keep))
 
-        docs = docs.withColumn("_lower", F.lower("text")).mapInArrow(clean, docs.schema)
+        docs = docs.withColumn(lower, F.lower("text")).mapInArrow(clean, docs.schema)
     return docs
