@@ -216,7 +216,9 @@ def identify_language(docs: DataFrame, network: ByteTagger | None) -> DataFrame:
     """All columns of `docs` with lang_pred and lang_score, the probability of that language.
 
     lang_pred is `und`, with score 0, for texts that are null or without a letter,
-    and for all texts if there is no network."""
+    and for all texts if there is no network.  Columns of these two names are
+    replaced."""
+    docs = docs.drop("lang_pred", "lang_score")
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     schema = docs.withColumns({"lang_pred": F.lit(""), "lang_score": F.lit(0.0)}).schema
     names = docs.columns
