@@ -4,6 +4,10 @@ Each stage takes (spark, docs, root): the documents its predecessor kept, and
 the folder with the other tables.  All but the last return the columns of
 `documents`; `run` writes every stage's result and reads it again for the next
 one, so a lost executor costs one stage at most.
+
+Null and empty texts have no language and go in the first stage.  Rows that
+repeat an id stay or go together.  Columns that a stage doesn't know pass
+through it, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -41,6 +45,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 def masked_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace secrets by a mask; every document stays."""
     masked = secret_scan.mask_secrets(docs, secret_scan.train_network(docs))
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
