@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from . import words as W
+from .worker_memory import return_memory
 
 EDIT_SHARE = 0.2
 RECALL = 0.99
@@ -316,6 +317,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                         [batch.column("doc_id").take(pa.array([texts.first + i for i in text], pa.int64())),
                          pa.array([block.ids[i] for i in item], pa.int64()), *(pa.array(r, pa.int64()) for r in rest)],
                         names=["doc_id", "item_id", "first_word", "n_words", "edits"])
+            return_memory()
 
         return docs.select(F.col("doc_id").cast("long"), F.lower("text").alias("text")).mapInArrow(run, _MATCHES)
 
@@ -335,6 +337,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 for texts in W.slices(batch.column(lower), SLICE_BYTES):
                     keep[[texts.first + m.text for m in find_items(texts, block)]] = False
                 yield batch.drop_columns(lower).filter(pa.array(keep))
+            return_memory()
 
         docs = docs.withColumn(lower, F.lower("text")).mapInArrow(clean, docs.schema)
     return docs

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from . import words as W
 from .tokens import WordEncoder
+from .worker_memory import return_memory
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long"
 _PLACED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
@@ -63,6 +64,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> D
                     pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), pa.array(crc, pa.int64()),
                     pa.array(np.full(len(row), part, np.int32)), pa.array(nth),
                 ], names=["doc_id", "piece", "start", "length", "ids_crc32", "part", "nth"])
+        return_memory()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, _PIECES)
 
