@@ -7,13 +7,14 @@ into more parts than sets of the band may differ in, so two linked sets agree
 in whole parts, and each part's content is a signature.
 
 1. Documents with equal sets form one class; only classes are compared.
-2. Signatures that several classes share make buckets.  Large buckets are dealt
-   out in pairs of blocks, so no task gets an unbounded group.
+2. Signatures that several classes share make buckets, one for each set of
+   members.  Large buckets are dealt out in blocks by a hash of the id, so no
+   task gets an unbounded group.
 3. Inside a bucket parity sketches, longer for larger sets, bound the
    difference of two sets from below and drop most pairs that only share a
    passage.  Each class is first checked, on the full sets, against the closest
-   one before it in the bucket; then follow all other pairs of classes that are
-   not connected yet.
+   one before it in its block.  Then follow all other pairs of classes that are
+   not connected yet, in the buckets that still hold several components.
 4. Components follow from the links that the full sets confirm.
 
 A document without words has an empty set and links with nothing.
@@ -25,7 +26,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import words as W
@@ -304,26 +305,35 @@ def link_documents(spark: SparkSession, docs: DataFrame, folder: str, words: int
                .agg(F.min("doc_id").alias("doc")))
     classes = store(classes, "classes")
     distinct = shapes.join(classes.select("set_key", F.col("doc").alias("doc_id")), ["set_key", "doc_id"], "left_semi")
-    by_signature = Window.partitionBy("signature")
-    buckets = (distinct.select(F.explode("signatures").alias("signature"), F.col("doc_id").alias("doc"))
-               .withColumns({"at": F.row_number().over(by_signature.orderBy("doc")) - 1,
-                             "more": F.lead("doc").over(by_signature.orderBy("doc"))})
-               .where("at > 0 or more is not null").select("signature", "doc", "at"))
-    buckets = store(buckets, "buckets")
-    # Blocks of a large bucket meet in pairs; a small bucket is one group.
-    blocks = (buckets.where(F.col("at") >= BLOCK).groupBy("signature")
-              .agg((F.floor(F.max("at") / BLOCK) + 1).cast("int").alias("n_blocks")))
-    own = F.floor(F.col("at") / BLOCK).cast("int")
-    members = (buckets.join(blocks, "signature", "left")
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("n_blocks", F.lit(1)) - 1)))
-               .select("signature", "doc", (F.greatest(own, "other") * 100_000 + F.least(own, "other")).cast("long").alias("blocks"))
-               .join(distinct.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "sketch").distinct(), "doc"))
-
+    signed = distinct.select(F.explode("signatures").alias("signature"), F.col("doc_id").alias("doc"))
+    sketches = distinct.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "sketch")
+
+    # Signatures with the same members would give the same pairs; one of them is enough.
+    shared = (signed.groupBy("signature")
+              .agg(F.count("*").alias("size"), F.min("doc").alias("least"), F.bit_xor(F.xxhash64("doc")).alias("who"))
+              .where("size > 1").groupBy("size", "least", "who").agg(F.min("signature").alias("signature"))
+              .select("signature", F.ceil(F.col("size") / BLOCK).cast("int").alias("n_blocks")))
+    buckets = store(signed.join(shared, "signature"), "buckets")
+
+    # Each member of a large bucket meets two random blocks of it, which connects them all through the blocks they share.
+    def block(seed: int) -> Column:
+        return F.pmod(F.xxhash64("doc", F.lit(seed)), F.col("n_blocks")).cast("long")
+
+    near = F.when(F.col("n_blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(F.array(block(0), F.col("n_blocks") + block(1)))
+    members = buckets.select("signature", "doc", F.explode(near).alias("blocks")).join(sketches, "doc")
     first = store(_candidates(members.withColumn("component", F.col("doc")), percent, nearest=True), "first-pairs")
     links = confirmed(first, "first")
     found = store(connected_components(spark, links, f"{folder}/first-components"), "first-found").toDF("doc", "component")
-    joined = members.join(found, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    rest = store(_candidates(joined, percent, nearest=False).join(first, ["a", "b"], "left_anti"), "rest-pairs")
+
+    # What is left are buckets of several components; there all blocks meet in pairs.
+    named = buckets.join(found, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    apart = named.groupBy("signature").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks").cast("long") - 1))
+    members = (named.join(apart.select("signature"), "signature", "left_semi").withColumns({"own": block(0), "other": other})
+               .select("signature", "doc", "component",
+                       (F.greatest("own", "other") * F.col("n_blocks") + F.least("own", "other")).alias("blocks"))
+               .join(sketches, "doc"))
+    rest = store(_candidates(members, percent, nearest=False).join(first, ["a", "b"], "left_anti"), "rest-pairs")
     found = connected_components(spark, links.union(confirmed(rest, "rest")), f"{folder}/components").toDF("doc", "component")
     named = (classes.join(found, "doc", "left")
              .select("set_key", F.coalesce("component", "doc").alias("component_id")))
