@@ -81,9 +81,11 @@ def part_signatures(key: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
     """Signatures of all sets in turn, and each one's set number.
 
     A set takes part in its own size band, and in the next one if a linked set
-    can be that large.  With `spare` more parts than can differ, at least
-    `spare` + 1 parts of two linked sets agree.  Empty parts say nothing and are
-    left out, unless a set has more than `spare` of them."""
+    can be that large.  All sets of a band share one partition of the domain,
+    and each signs as many of its first parts as it can differ in from a linked
+    set of the band, and `spare` + 1 more: at least `spare` + 1 of the parts that
+    two linked sets both sign agree.  Empty parts say nothing and are left out,
+    unless a set has more than `spare` of them, which is rare."""
     edges, n = band_edges(percent), np.diff(bounds)
     found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
     for ahead in (0, 1):
@@ -93,9 +95,11 @@ def part_signatures(key: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
         if not len(use):
             continue
         band, size = band[use], n[use]
-        differ = most_different(2 * (edges[band + 1] - 1), percent)
-        spare = 1 + differ // 100
+        top = edges[band + 1] - 1
+        differ = most_different(2 * top, percent)
+        spare = 4 + differ // 5
         parts = differ + 1 + spare
+        signed = most_different(size + np.minimum(top, largest[use]), percent) + 1 + spare
         first = np.cumsum(parts) - parts
         row = np.repeat(np.arange(len(use)), size)
         element = key[np.repeat(bounds[use] - (np.cumsum(size) - size), size) + np.arange(len(row))]
@@ -107,9 +111,10 @@ def part_signatures(key: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
         full = np.zeros(len(content), bool)
         full[place[start]] = True
         owner = np.repeat(np.arange(len(use)), parts)
-        empty = parts - np.add.reduceat(full, first)
-        keep = full | (empty > spare)[owner]
         part = np.arange(len(content)) - first[owner]
+        among = part < signed[owner]
+        empty = np.add.reduceat(among & ~full, first, dtype=np.int64)
+        keep = among & (full | (empty > spare)[owner])
         sign = W.mixed(content + W.mixed((part * 64 + band[owner]).astype(np.uint64)))
         found.append((sign[keep], use[owner[keep]]))
     sign, owner = (np.concatenate(x) for x in zip(*found))
@@ -305,7 +310,7 @@ def link_documents(spark: SparkSession, docs: DataFrame, folder: str, words: int
                .agg(F.min("doc_id").alias("doc")))
     classes = store(classes, "classes")
     distinct = shapes.join(classes.select("set_key", F.col("doc").alias("doc_id")), ["set_key", "doc_id"], "left_semi")
-    signed = distinct.select(F.explode("signatures").alias("signature"), F.col("doc_id").alias("doc"))
+    signed = distinct.select(F.explode("signatures").alias("signature"), F.col("doc_id").alias("doc")).repartition("signature")
     sketches = distinct.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "sketch")
 
     # Signatures with the same members would give the same pairs; one of them is enough.
