@@ -36,7 +36,7 @@ from .worker_memory import return_memory, small_batches
 LEAST_SKETCH_BITS = 1024
 BLOCK = 1000
 MOST_PAIRS = 1 << 18  # held in memory before they are passed on
-BAND_RATIO = 1.5
+BAND_RATIO = 1.8  # wider bands need fewer signatures, of smaller parts
 FILTER_BITS = 1 << 23
 
 _SHAPES = "doc_id long, n_shingles long, set_key long, sketch binary, signatures array<long>"
@@ -299,7 +299,7 @@ def link_documents(spark: SparkSession, docs: DataFrame, folder: str, words: int
     tables are written below `folder`."""
 
     def store(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
+        df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     def confirmed(pairs: DataFrame, turn: str) -> DataFrame:
