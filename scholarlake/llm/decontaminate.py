@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from . import words as W
-from .worker_memory import return_memory
+from .worker_memory import small_batches
 
 EDIT_SHARE = 0.2
 RECALL = 0.99
@@ -42,7 +42,7 @@ SEGMENT = 16
 SAMPLES = 3  # steps compared by walk
 MOST_WALKS = 64
 BLOCK_WORDS = 2_000_000
-SLICE_BYTES = 4 << 20  # each slice costs some hundred numpy calls, so take few
+SLICE_BYTES = 1 << 20  # each slice costs some hundred numpy calls, and some 20 times its size in memory
 HITS = 1 << 20  # segments found that are looked at together
 CELLS = 1 << 18  # words compared together
 
@@ -309,7 +309,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def search(block: ItemBlock) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches):
                 for texts in W.slices(batch.column("text"), SLICE_BYTES):
                     found = find_items(texts, block)
                     text, item, *rest = (list(x) for x in zip(*found)) if found else [[]] * 5
@@ -317,7 +317,6 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                         [batch.column("doc_id").take(pa.array([texts.first + i for i in text], pa.int64())),
                          pa.array([block.ids[i] for i in item], pa.int64()), *(pa.array(r, pa.int64()) for r in rest)],
                         names=["doc_id", "item_id", "first_word", "n_words", "edits"])
-            return_memory()
 
         return docs.select(F.col("doc_id").cast("long"), F.lower("text").alias("text")).mapInArrow(run, _MATCHES)
 
@@ -332,12 +331,11 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         lower += "_"
     for block in item_blocks(benchmark):
         def clean(batches: Iterator[pa.RecordBatch], block: ItemBlock = block) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches):
                 keep = np.ones(batch.num_rows, bool)
                 for texts in W.slices(batch.column(lower), SLICE_BYTES):
                     keep[[texts.first + m.text for m in find_items(texts, block)]] = False
                 yield batch.drop_columns(lower).filter(pa.array(keep))
-            return_memory()
 
         docs = docs.withColumn(lower, F.lower("text")).mapInArrow(clean, docs.schema)
     return docs
