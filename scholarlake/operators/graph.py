@@ -38,3 +38,28 @@ SELECT a.author_id AS author_a, b.author_id AS author_b, CAST(count(DISTINCT a.p
 FROM l a JOIN l b ON a.paper_id = b.paper_id AND a.author_id < b.author_id
 GROUP BY a.author_id, b.author_id
 """
+
+
+def country_collaborations(papers: DataFrame, paper_authors: DataFrame) -> DataFrame:
+    """country_a < country_b, paper_count, total_citations: every pair of countries on a stored paper together.
+
+    A paper is folded into its set of countries, which is as long as the list of
+    countries at most, and gives its pairs from there."""
+    together = (paper_authors.select("paper_id", F.explode("countries").alias("country")).where("country <> ''")
+                .groupBy("paper_id").agg(F.array_sort(F.collect_set("country")).alias("all")).where(F.size("all") > 1)
+                .join(papers.select("paper_id", F.coalesce("cited_by_count", F.lit(0)).alias("citations")), "paper_id"))
+    first = together.select("all", "citations", F.posexplode("all").alias("place", "country_a"))
+    pairs = first.select("country_a", F.explode(F.slice("all", F.col("place") + 2, F.size("all"))).alias("country_b"), "citations")
+    return pairs.groupBy("country_a", "country_b").agg(
+        F.count(F.lit(1)).alias("paper_count"), F.sum("citations").alias("total_citations"))
+
+
+# Reference SQL (DuckDB dialect): the plain self-join.
+COUNTRY_COLLABORATIONS_SQL = """
+WITH c AS (SELECT DISTINCT paper_id, country FROM (SELECT paper_id, unnest(countries) AS country FROM paper_authors)
+           WHERE country <> '')
+SELECT a.country AS country_a, b.country AS country_b, count(*) AS paper_count,
+       CAST(sum(coalesce(cited_by_count, 0)) AS BIGINT) AS total_citations
+FROM c a JOIN c b ON a.paper_id = b.paper_id AND a.country < b.country JOIN papers p ON p.paper_id = a.paper_id
+GROUP BY a.country, b.country
+"""

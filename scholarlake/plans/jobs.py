@@ -20,6 +20,7 @@ from ..operators import analytics as AN
 from ..operators import authors as AU
 from ..operators import collaboration as CO
 from ..operators import documented as D
+from ..operators import duplicates as DU
 from ..operators import graph as G
 from ..operators import institutions as IN
 from ..operators import quality as Q
@@ -404,6 +405,21 @@ def coauthor_pairs(spark, root):
     return G.coauthor_pairs(_t(spark, root).paper_authors)
 
 
+def country_collaborations(spark, root):
+    """Which countries publish together, how often and with how many citations."""
+    t = _t(spark, root)
+    return G.country_collaborations(t.papers, t.paper_authors)
+
+
+def merge_duplicate_papers(spark, root):
+    """Merge papers that share a DOI, write the new papers and links, and summarise each paper left."""
+    t = _t(spark, root)
+    merged = stored(DU.merged_into(t.papers), "merged")
+    papers = stored(DU.without_merged(t.papers, merged), "papers")
+    links = stored(DU.moved_links(t.paper_authors, merged), "links")
+    return DU.merge_summary(papers, links, merged)
+
+
 def approx_unique_authors_by_country(spark, root):
     """Approximate distinct first authors for every first-author country."""
     t = _t(spark, root)

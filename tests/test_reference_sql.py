@@ -2,8 +2,8 @@
 
 import pytest
 
-from scholarlake.operators import (abstracts, affiliations, analytics, authors, documented, graph, institutions, quality, search,
-                                   works_sql)
+from scholarlake.operators import (abstracts, affiliations, analytics, authors, documented, duplicates, graph, institutions, quality,
+                                   search, works_sql)
 from scholarlake.plans import fetch_sql, ingest_sql, jobs
 from scholarlake.session import run_folder
 from scholarlake.sources import database, publish
@@ -43,6 +43,8 @@ CASES = {
     "author_productivity": authors.AUTHOR_PRODUCTIVITY_SQL,
     "cascade_delete": authors.CASCADE_DELETE_SQL,
     "coauthor_pairs": graph.COAUTHOR_PAIRS_SQL,
+    "country_collaborations": graph.COUNTRY_COLLABORATIONS_SQL,
+    "merge_duplicate_papers": duplicates.MERGE_DUPLICATE_PAPERS_SQL,
     "search_papers": search.SEARCH_PAPERS_SQL,
     "build_title_index": search.BUILD_TITLE_INDEX_SQL,
     "run_quality_suite": quality.QUALITY_SUITE_SQL,
