@@ -80,3 +80,26 @@ def test_duplicate_detection_combines_map_side_under_a_hot_doi(spark):
             assert r["duplicate"] is False
     assert sum(r["duplicate"] for r in rows) == 399 + 250
     assert df.filter(F.col("doi_key").isNull()).count() == 100
+
+
+def _shuffled_by_key(spark, df) -> str:
+    """Columns of the rows that the plan shuffles by a key."""
+    text = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    nodes = [n.strip().splitlines() for n in text.split("\n\n")]
+    return "\n".join(n[1] for n in nodes if n and n[0].endswith(") Exchange") and "hashpartitioning" in n[2])
+
+
+def test_outcomes_and_paper_rows_are_shuffled_without_nested_records(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "1000"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        for df in (jobs.flatten_papers(spark, root),):
+            columns = _shuffled_by_key(spark, df)
+            assert "paper_id" in columns
+            assert not any(c in columns for c in ("authorships", "abstract_inverted_index", "concepts", "primary_location"))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
