@@ -5,7 +5,8 @@ import os
 from pyspark.sql import functions as F
 
 from scholarlake.operators import works as W
-from scholarlake.plans import jobs
+from scholarlake.plans import ingest, jobs
+from scholarlake.sources.tables import Tables
 
 from .rows import authorship, works
 
@@ -96,7 +97,7 @@ def test_outcomes_and_paper_rows_are_shuffled_without_nested_records(spark, data
     try:
         for k, v in settings.items():
             spark.conf.set(k, v)
-        for df in (jobs.flatten_papers(spark, root),):
+        for df in (ingest.record_outcomes(Tables(spark, root).works), jobs.flatten_papers(spark, root)):
             columns = _shuffled_by_key(spark, df)
             assert "paper_id" in columns
             assert not any(c in columns for c in ("authorships", "abstract_inverted_index", "concepts", "primary_location"))
