@@ -10,6 +10,7 @@ from .graph import coauthor_pairs
 SHARE = 0.85  # of its co-authors' score that an author gets; the rest is the same for all
 HOT = 1000
 SPREAD = 64
+LINKS = 500_000  # in a partition
 
 
 def _dealt(links: DataFrame, key: str, other: str, total: int) -> tuple[DataFrame, DataFrame]:
@@ -55,7 +56,11 @@ def collaboration_scores(spark: SparkSession, paper_authors: DataFrame, folder:
     both = store(both.join(_for_all_parts(sizes, "paper_id", paper_parts), ["paper_id", "paper_id_part"]), "links")
     author_parts, paper_parts = store(author_parts, "author-parts"), store(paper_parts, "paper-parts")
 
-    authors = store(both.groupBy("author_id").agg(F.count(F.lit(1)).alias("papers"), F.sum(F.col("size") - 1).alias("total")), "authors")
+    # Every turn meets the links by author and by paper, so they are shuffled and sorted for both once.
+    parts = max(spark.sparkContext.defaultParallelism, total // LINKS)
+    of_author, of_paper = (both.repartition(parts, key, f"{key}_part").sortWithinPartitions(key, f"{key}_part").persist()
+                           for key in ("author_id", "paper_id"))
+    authors = store(of_author.groupBy("author_id").agg(F.count(F.lit(1)).alias("papers"), F.sum(F.col("size") - 1).alias("total")), "authors")
     n, everything = authors.agg(F.count(F.lit(1)), F.sum("total")).first()
     scores = None
     if n:
@@ -64,9 +69,9 @@ def collaboration_scores(spark: SparkSession, paper_authors: DataFrame, folder:
     weight, turn = 1.0, 0
     while scores is not None:
         given = scores.select("author_id", (F.col("score") / F.col("total")).alias("given"))
-        per_paper = (both.join(_for_all_parts(given, "author_id", author_parts), ["author_id", "author_id_part"])
+        per_paper = (of_author.join(_for_all_parts(given, "author_id", author_parts), ["author_id", "author_id_part"])
                      .groupBy("paper_id").agg(F.sum("given").alias("sum")))
-        received = (both.join(_for_all_parts(per_paper, "paper_id", paper_parts), ["paper_id", "paper_id_part"])
+        received = (of_paper.join(_for_all_parts(per_paper, "paper_id", paper_parts), ["paper_id", "paper_id_part"])
                     .groupBy("author_id").agg(F.sum("sum").alias("sum")))
         own = F.col("papers") * F.col("score") / F.col("total")
         applied = scores.join(received, "author_id").withColumn("next", 1 - SHARE + SHARE * (F.col("sum") - own))
@@ -80,6 +85,9 @@ def collaboration_scores(spark: SparkSession, paper_authors: DataFrame, folder:
             break
         weight = 1 / (1 - SHARE**2 / 2) if turn == 1 else 1 / (1 - SHARE**2 * weight / 4)
 
+    of_author.unpersist()
+    of_paper.unpersist()
+
     pairs = coauthor_pairs(links)
     coauthors = (pairs.select(F.explode(F.array("author_a", "author_b")).alias("author_id"))
                  .groupBy("author_id").agg(F.count(F.lit(1)).alias("coauthors")))
