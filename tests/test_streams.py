@@ -5,7 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from scholarlake.operators.quality import run_quality_suite
 from scholarlake.plans import ingest
+from scholarlake.session import stored
 from scholarlake.sources.buckets import BucketStore
 from scholarlake.sources.tables import Tables
 from scholarlake.streaming import citation_history, ingest_stream
@@ -107,3 +109,25 @@ def test_citation_history_in_any_order(spark, data_dir, tmp_path):
         citation_history.start(spark, store, landing, checkpoint).awaitTermination()
     got = sorted(rows_of_spark(citation_history.read_history(store)), key=str)
     assert got == sorted(rows_of_duck(duck(root), citation_history.CITATION_HISTORY_SQL), key=str)
+
+
+def test_each_batch_has_its_own_whole_version(spark, tables, tmp_path):
+    """Batches merged together leave the same versions and quality results as batches merged one after another."""
+    state = str(tmp_path / "state")
+    ingest_stream.BatchApplier(tables, state)(tables.works, 0)
+    store = ingest_stream.ingest_store(spark, state)
+    ids = sorted(r[0] for r in tables.works.select("batch_id").distinct().collect())
+    history = store.history()
+    assert [list(added) for _, _, added in history] == [[], *([b] for b in ids)]
+    # All of them come from one write, however many batches there are.
+    assert store.version(1).tables == store.version(len(ids)).tables
+    prepared = stored(ingest.dry_run(tables.works, tables.concepts, tables.landings), "prepared")
+    now = {"papers": tables.papers, "authors": tables.authors, "paper_authors": tables.paper_authors}
+    quality = spark.read.parquet(f"{state}/{ingest_stream.QUALITY}")
+    for number, batch in enumerate(ids, 1):
+        now = ingest.write_ingested(prepared.where(F.col("batch_id") == batch), now, str(tmp_path / str(batch)), "rank")
+        version = store.version(number)
+        for name, df in now.items():
+            assert same(store.read(version, name).select(df.columns), df), (batch, name)
+        results = run_quality_suite(now["papers"], now["paper_authors"])
+        assert same(quality.where(F.col("version") == number).select(results.columns), results), batch
