@@ -4,8 +4,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from scholarlake.operators import merge
 from scholarlake.operators import works as W
-from scholarlake.plans import ingest, jobs
+from scholarlake.plans import fetch, ingest, jobs
 from scholarlake.sources.tables import Tables
 
 from .rows import authorship, works
@@ -104,3 +105,15 @@ def test_outcomes_and_paper_rows_are_shuffled_without_nested_records(spark, data
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_landed_records_and_folded_batches_are_read_once(spark, data_dir, monkeypatch):
+    """Ranking reads its input twice and a merge three times, so both get a stored copy."""
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    ranked = []
+    monkeypatch.setattr(fetch, "number_rows", lambda df, *_: ranked.append(df) or df)
+    fetch.fetch_recent_ai_works(t.works, t.concepts, t.landings)
+    assert not any("works.parquet" in f for f in ranked[0].inputFiles())
+    incoming = t.papers.withColumns({merge.ORDER: F.lit(1), merge.AS_OF: F.col("ingested_at")})
+    merged = merge.upsert_papers(t.papers.limit(0), incoming)
+    assert "_order" not in _plan(merged) and merged.count() == t.papers.count()
